@@ -122,5 +122,117 @@ def write_city_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.city_snapshot_documents(table(spark, data_dir, "l0_current"))
 
 
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_FORECAST_DOUBLES = ["maxtemp_c", "maxtemp_f", "mintemp_c", "mintemp_f", "avgtemp_c", "avgtemp_f", "maxwind_mph",
+                     "maxwind_kph", "totalprecip_mm", "totalprecip_in", "totalsnow_cm", "avgvis_km", "avgvis_miles"]
+_FORECAST_COLUMNS = ["location_id", "date", "date_epoch"] + _FORECAST_DOUBLES + [
+    "avghumidity", "daily_will_it_rain", "daily_chance_of_rain", "daily_will_it_snow", "daily_chance_of_snow",
+    "condition_text", "condition_code", "uv", "batch_id"]
+_CURRENT_COLUMNS = ["location_id", "date", "last_updated", "temp_c", "temp_f", "is_day", "condition_text",
+                    "condition_code", "batch_id"]
+_LOCATION_COLUMNS = ["location_id", "name", "region", "country", "latitude", "longitude", "timezone_id",
+                     "localtime_epoch", "localtime", "batch_id"]
+_DATE = "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') THEN try_strptime({c}, '%Y-%m-%d')::DATE END"
+_MINUTE = ("CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}} [0-9]{{1,2}}:[0-9]{{1,2}}') "
+           "THEN try_strptime({c}, '%Y-%m-%d %H:%M') END")
+_NAN = "CASE WHEN isnan(s.{c}) THEN NULL ELSE s.{c} END"
+_WHOLE = "CASE WHEN NOT isnan(s.{c}) AND s.{c} = floor(s.{c}) THEN TRY_CAST(s.{c} AS INTEGER) END"
+
+
+def _typed_forecast(src: str) -> str:
+    cols = [f"{_DATE.format(c='date')} AS date", "date_epoch"]
+    cols += [f"{_NAN.format(c=c)} AS {c}" for c in _FORECAST_DOUBLES + ["uv"]]
+    cols += [f"{_WHOLE.format(c=c)} AS {c}" for c in ("avghumidity", "daily_chance_of_rain",
+                                                     "daily_chance_of_snow", "condition_code")]
+    cols += ["daily_will_it_rain", "daily_will_it_snow", "condition_text", "batch_id", "snapshot_date"]
+    return f"SELECT location_id, {', '.join(cols)} FROM (SELECT DISTINCT * FROM {src}) s"
+
+
+def _typed_current(src: str) -> str:
+    cols = [f"{_DATE.format(c='date')} AS date", f"{_MINUTE.format(c='last_updated')} AS last_updated",
+            f"{_NAN.format(c='temp_c')} AS temp_c", f"{_NAN.format(c='temp_f')} AS temp_f", "is_day",
+            "condition_text", f"{_WHOLE.format(c='condition_code')} AS condition_code", "batch_id", "snapshot_date"]
+    return f"SELECT location_id, {', '.join(cols)} FROM (SELECT DISTINCT * FROM {src}) s"
+
+
+def _typed_location(src: str) -> str:
+    cols = ["name", "region", "country", f"{_NAN.format(c='latitude')} AS latitude",
+            f"{_NAN.format(c='longitude')} AS longitude", "timezone_id", "localtime_epoch",
+            f"{_MINUTE.format(c='localtime')} AS localtime", "batch_id", "snapshot_date"]
+    return f"SELECT location_id, {', '.join(cols)} FROM (SELECT DISTINCT * FROM {src}) s"
+
+
+def _ordered_loads_sql(target: str, typed: str, cols: list[str], keys: list[str]) -> str:
+    """Every staged day applied in snapshot order, stated as one set expression."""
+    sel = ", ".join(cols)
+    ksel = ", ".join(keys)
+    knn = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+    kany = " OR ".join(f"{k} IS NULL" for k in keys)
+    kx = " AND ".join(f"n.{k} = x.{k}" for k in keys)
+    kk = " AND ".join(f"n.{k} = k.{k}" for k in keys)
+    ksel_k = ", ".join(f"k.{c}" for c in cols)
+    return f"""
+WITH t AS ({typed}),
+     keyed AS (SELECT * FROM t WHERE {knn}),
+     newest AS (SELECT {ksel}, max(snapshot_date) AS s FROM keyed GROUP BY ALL)
+SELECT {sel} FROM {target} x WHERE NOT EXISTS (SELECT 1 FROM newest n WHERE {kx})
+UNION ALL SELECT {ksel_k} FROM keyed k JOIN newest n ON {kk} AND k.snapshot_date = n.s
+UNION ALL SELECT {sel} FROM t WHERE {kany}"""
+
+
+def _one_batch_sql(target: str, typed: str, cols: list[str], keys: list[str]) -> str:
+    sel = ", ".join(cols)
+    knn = " AND ".join(f"b.{k} IS NOT NULL" for k in keys)
+    kx = " AND ".join(f"b.{k} = x.{k}" for k in keys)
+    return f"""
+WITH b AS ({typed})
+SELECT {sel} FROM {target} x WHERE NOT EXISTS (SELECT 1 FROM b WHERE {knn} AND {kx})
+UNION ALL SELECT {sel} FROM b"""
+
+
+FORECAST_LOADS_SQL = _ordered_loads_sql("l0_forecast", _typed_forecast("stage_forecast"), _FORECAST_COLUMNS,
+                                        ["location_id", "date"])
+CURRENT_LOADS_SQL = _ordered_loads_sql("l0_current", _typed_current("stage_current"), _CURRENT_COLUMNS,
+                                       ["location_id", "date"])
+LOCATION_LOADS_SQL = _ordered_loads_sql("l0_location", _typed_location("stage_location"), _LOCATION_COLUMNS,
+                                        ["location_id"])
+FORECAST_DAY_UPSERT_SQL = _one_batch_sql(
+    "l0_forecast", _typed_forecast("(SELECT * FROM stage_forecast WHERE snapshot_date = '2025-05-31')"),
+    _FORECAST_COLUMNS, ["location_id", "date"])
+LOCATION_DAY_UPSERT_SQL = _one_batch_sql(
+    "l0_location", _typed_location("(SELECT * FROM stage_location WHERE snapshot_date = '2025-06-14')"),
+    _LOCATION_COLUMNS, ["location_id"])
+
+STAGED_DATES_CAST_SQL = """
+SELECT location_id, CAST(snapshot_date AS DATE) AS snapshot_date, CAST(date AS DATE) AS date_value
+FROM stage_forecast"""
+
+STAGED_ALERT_FLAGS_SQL = """
+SELECT * FROM (
+  SELECT location_id, date, snapshot_date, maxtemp_c, totalprecip_mm, maxwind_kph,
+         maxtemp_c > 35 AS alert_extreme_heat, (totalprecip_mm > 20 OR maxwind_kph > 15) AS alert_storm
+  FROM (SELECT location_id, date, snapshot_date,
+               CASE WHEN isnan(maxtemp_c) THEN NULL ELSE maxtemp_c END AS maxtemp_c,
+               CASE WHEN isnan(totalprecip_mm) THEN NULL ELSE totalprecip_mm END AS totalprecip_mm,
+               CASE WHEN isnan(maxwind_kph) THEN NULL ELSE maxwind_kph END AS maxwind_kph
+        FROM stage_forecast))
+WHERE coalesce(alert_extreme_heat, false) OR coalesce(alert_storm, false)"""
+
+STAGED_DAY_SQL = "SELECT * FROM stage_forecast WHERE snapshot_date = '2025-06-01'"
+
+STAGED_ROUND_TRIP_SQL = "SELECT * REPLACE (CAST(snapshot_date AS DATE) AS snapshot_date) FROM stage_forecast"
+
 # Reference SQL for the jobs above, keyed by job name.
-REFERENCE_SQL: dict[str, str] = {}
+REFERENCE_SQL: dict[str, str] = {
+    "load_forecast_batches": FORECAST_LOADS_SQL,
+    "load_current_batches": CURRENT_LOADS_SQL,
+    "load_location_batches": LOCATION_LOADS_SQL,
+    "resume_staged_load": FORECAST_LOADS_SQL,
+    "upsert_by_day": FORECAST_DAY_UPSERT_SQL,
+    "upsert_dimension": LOCATION_DAY_UPSERT_SQL,
+    "typed_cast": STAGED_DATES_CAST_SQL,
+    "threshold_flags": STAGED_ALERT_FLAGS_SQL,
+    "read_staged_batch": STAGED_DAY_SQL,
+    "write_staged_parquet": STAGED_ROUND_TRIP_SQL,
+}

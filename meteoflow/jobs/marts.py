@@ -141,5 +141,164 @@ def date_floor_filter(spark: SparkSession, data_dir: str, as_of: str = "2025-03-
                                                       "date_range_end")
 
 
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Rounding as the source database does it: 15 significant digits, then half away from zero.
+_ROUND2 = "round(CAST(printf('%.14e', {x}) AS DECIMAL(38,20)), 2)::DOUBLE"
+
+_FORECAST_STATS = """
+SELECT location_id, min(mintemp_c) AS min_temp_c, max(maxtemp_c) AS max_temp_c, avg(avgtemp_c) AS avg_temp_c,
+       min(mintemp_f) AS min_temp_f, max(maxtemp_f) AS max_temp_f, avg(avgtemp_f) AS avg_temp_f,
+       min(date) AS date_range_start, max(date) AS date_range_end,
+       CAST(max(date) - min(date) + 1 AS INTEGER) AS total_days,
+       max(maxtemp_c) - min(mintemp_c) AS temperature_variation_c,
+       max(maxtemp_f) - min(mintemp_f) AS temperature_variation_f
+FROM l0_forecast WHERE date > {mark} GROUP BY location_id"""
+
+TEMPERATURE_STATISTICS_SQL = _FORECAST_STATS.format(mark="DATE '2000-01-01'")
+
+TEMPERATURE_STATISTICS_AFTER_MARK_SQL = f"""
+WITH delta AS ({_FORECAST_STATS.format(
+    mark="(SELECT coalesce(max(date_range_end), DATE '2000-01-01') FROM mart_temperature_stats)")})
+SELECT location_id, min_temp_c, max_temp_c, avg_temp_c, min_temp_f, max_temp_f, avg_temp_f, date_range_start,
+       date_range_end, total_days, temperature_variation_c, temperature_variation_f
+FROM mart_temperature_stats e
+WHERE NOT EXISTS (SELECT 1 FROM delta d WHERE d.location_id = e.location_id
+                  AND d.date_range_start = e.date_range_start AND d.date_range_end = e.date_range_end)
+UNION ALL SELECT * FROM delta"""
+
+_HOTTEST = """
+SELECT location_id, date, maxtemp_c FROM (
+  SELECT location_id, date, maxtemp_c,
+         row_number() OVER (PARTITION BY location_id ORDER BY maxtemp_c DESC NULLS FIRST, date ASC NULLS LAST) AS rn
+  FROM l0_forecast {where}) WHERE rn = 1"""
+
+HOTTEST_DAY_SQL = _HOTTEST.format(where="")
+
+HOTTEST_DAY_SECOND_RUN_SQL = f"""
+WITH first_run AS ({_HOTTEST.format(where="WHERE date <= DATE '2025-03-31'")}),
+     delta AS ({_HOTTEST.format(where="")})
+SELECT * FROM first_run f
+WHERE NOT EXISTS (SELECT 1 FROM delta d WHERE d.location_id = f.location_id AND d.date = f.date)
+UNION ALL SELECT * FROM delta"""
+
+_PAIRS = """
+SELECT c.location_id, c.date AS "current_date", f.date AS forecast_date, c.temp_c AS current_temp_c,
+       f.avgtemp_c AS forecast_temp_c, """ + _ROUND2.format(x="c.temp_c - f.avgtemp_c") + """ AS difference_temp_c,
+       CASE WHEN c.temp_c > f.avgtemp_c THEN 'Higher' WHEN c.temp_c < f.avgtemp_c THEN 'Lower' ELSE 'Equal' END
+         AS comparison
+FROM l0_current c JOIN l0_forecast f ON c.location_id = f.location_id
+WHERE c.date > {lo} AND f.date > {lo} {extra}"""
+
+OBSERVED_VS_FORECAST_SQL = _PAIRS.format(lo="DATE '2000-01-01'", extra="")
+
+OBSERVED_VS_FORECAST_SECOND_RUN_SQL = f"""
+WITH first_run AS ({_PAIRS.format(lo="DATE '2000-01-01'",
+                                  extra="AND c.date <= DATE '2025-03-31' AND f.date <= DATE '2025-03-31'")}),
+     mark AS (SELECT coalesce(max(forecast_date), DATE '2000-01-01') AS m FROM first_run),
+     delta AS ({_PAIRS.format(lo="(SELECT m FROM mark)", extra="")})
+SELECT * FROM first_run r
+WHERE NOT EXISTS (SELECT 1 FROM delta d WHERE d.location_id = r.location_id AND d.forecast_date = r.forecast_date)
+UNION ALL SELECT * FROM delta"""
+
+_ALERTS = """
+SELECT * FROM (
+  SELECT location_id, date, maxtemp_c, totalprecip_mm, maxwind_kph, maxtemp_c > 35 AS alert_extreme_heat,
+         (totalprecip_mm > 20 OR maxwind_kph > 15) AS alert_storm
+  FROM l0_forecast {where})
+WHERE coalesce(alert_extreme_heat, false) OR coalesce(alert_storm, false)"""
+
+ALERT_DAYS_SQL = _ALERTS.format(where="")
+
+ALERT_DAYS_AFTER_MARK_SQL = f"""
+WITH delta AS ({_ALERTS.format(
+    where="WHERE date > (SELECT coalesce(max(date), DATE '2000-01-01') FROM mart_weather_alerts)")})
+SELECT location_id, date, maxtemp_c, totalprecip_mm, maxwind_kph, alert_extreme_heat, alert_storm
+FROM mart_weather_alerts e
+WHERE NOT EXISTS (SELECT 1 FROM delta d WHERE d.location_id = e.location_id AND d.date = e.date)
+UNION ALL SELECT * FROM delta"""
+
+NARROWER_ALERTS_MERGE_SQL = f"""
+WITH delta AS ({_ALERTS.format(
+    where="WHERE date > (SELECT coalesce(max(date), DATE '2000-01-01') FROM mart_weather_alerts)")})
+SELECT location_id, date, maxtemp_c, alert_extreme_heat, alert_storm FROM mart_weather_alerts e
+WHERE NOT EXISTS (SELECT 1 FROM delta d WHERE d.location_id = e.location_id AND d.date = e.date)
+UNION ALL SELECT location_id, date, maxtemp_c, alert_extreme_heat, alert_storm FROM delta"""
+
+CITY_MEANS_SQL = """
+WITH fc AS (SELECT l.name, avg(f.maxtemp_c) AS avg_max_temp_c, avg(f.mintemp_c) AS avg_min_temp_c,
+                   avg(f.avgtemp_c) AS avg_forecast_temp_c
+            FROM l0_forecast f JOIN l0_location l ON f.location_id = l.location_id GROUP BY l.name),
+     cur AS (SELECT l.name, avg(c.temp_c) AS avg_current_temp_c
+             FROM l0_current c JOIN l0_location l ON c.location_id = l.location_id GROUP BY l.name)
+SELECT fc.name, cur.avg_current_temp_c, fc.avg_max_temp_c, fc.avg_min_temp_c, fc.avg_forecast_temp_c
+FROM fc LEFT JOIN cur ON fc.name = cur.name"""
+
+AFTER_STATS_MARK_SQL = """
+SELECT location_id, date, maxtemp_c, mintemp_c, avgtemp_c, batch_id FROM l0_forecast
+WHERE date > (SELECT coalesce(max(date_range_end), DATE '2000-01-01') FROM mart_temperature_stats)"""
+
+SAME_DAY_LABELS_SQL = """
+SELECT c.location_id, c.date, c.temp_c AS current_temp_c, f.avgtemp_c AS forecast_temp_c,
+       CASE WHEN c.temp_c > f.avgtemp_c THEN 'Higher' WHEN c.temp_c < f.avgtemp_c THEN 'Lower' ELSE 'Equal' END
+         AS comparison
+FROM l0_current c JOIN l0_forecast f ON c.location_id = f.location_id AND c.date = f.date"""
+
+ROUNDED_SPREAD_SQL = ("SELECT location_id, date, " + _ROUND2.format(x="maxtemp_c - mintemp_c")
+                      + " AS diff_c FROM l0_forecast")
+
+FORECAST_SPAN_SQL = """
+SELECT location_id, min(date) AS first_date, max(date) AS last_date,
+       CAST(max(date) - min(date) + 1 AS INTEGER) AS span_days
+FROM l0_forecast WHERE date IS NOT NULL GROUP BY location_id"""
+
+MONDAYS_SQL = """
+SELECT DISTINCT date, CAST(date_trunc('week', date) AS DATE) AS week_start FROM l0_current WHERE date IS NOT NULL"""
+
+UNIT_CONVERSIONS_SQL = ("SELECT location_id, date, "
+                        + _ROUND2.format(x="maxtemp_c * 9.0 / 5.0 + 32.0") + " AS maxtemp_f_calc, "
+                        + _ROUND2.format(x="maxwind_mph * 1.60934") + " AS kph_calc, "
+                        + _ROUND2.format(x="totalprecip_mm / 25.4") + " AS precip_in_calc, "
+                        + _ROUND2.format(x="avgvis_km * 0.621371") + " AS vis_miles_calc, "
+                        + _ROUND2.format(x="(maxtemp_c + mintemp_c) / 2.0") + " AS avgtemp_c_calc, "
+                        + "CAST(datediff('day', DATE '1970-01-01', date) AS BIGINT) * 86400 AS date_epoch_calc "
+                        + "FROM l0_forecast")
+
+RECENT_RANGES_SQL = """
+SELECT location_id, avg_temp_c, date_range_start, date_range_end FROM mart_temperature_stats
+WHERE date_range_start >= DATE '2025-03-30' - INTERVAL 7 DAY"""
+
+L1_FORECAST_SQL = "SELECT * REPLACE (TIMESTAMP '2025-06-01 10:00:00' AS load_dt) FROM l0_forecast"
+L1_CURRENT_SQL = "SELECT * REPLACE (TIMESTAMP '2025-06-01 10:00:00' AS load_dt) FROM l0_current"
+L1_LOCATION_SQL = """
+SELECT location_id, name, region, country, latitude, longitude, timezone_id, localtime_epoch,
+       strftime(localtime, '%Y-%m-%d %H:%M:%S') AS localtime, batch_id, TIMESTAMP '2025-06-01 10:00:00' AS load_dt
+FROM l0_location"""
+
 # Reference SQL for the jobs above, keyed by job name.
-REFERENCE_SQL: dict[str, str] = {}
+REFERENCE_SQL: dict[str, str] = {
+    "temperature_statistics": TEMPERATURE_STATISTICS_SQL,
+    "temperature_statistics_incremental": TEMPERATURE_STATISTICS_AFTER_MARK_SQL,
+    "highest_temperature": HOTTEST_DAY_SQL,
+    "highest_temperature_incremental": HOTTEST_DAY_SECOND_RUN_SQL,
+    "temperature_comparison": OBSERVED_VS_FORECAST_SQL,
+    "temperature_comparison_incremental": OBSERVED_VS_FORECAST_SECOND_RUN_SQL,
+    "weather_alerts": ALERT_DAYS_SQL,
+    "weather_alerts_incremental": ALERT_DAYS_AFTER_MARK_SQL,
+    "merge_incremental_delta": NARROWER_ALERTS_MERGE_SQL,
+    "city_temperature_comparison": CITY_MEANS_SQL,
+    "publish_model": CITY_MEANS_SQL,
+    "high_water_filter": AFTER_STATS_MARK_SQL,
+    "three_way_compare": SAME_DAY_LABELS_SQL,
+    "round_difference": ROUNDED_SPREAD_SQL,
+    "date_span": FORECAST_SPAN_SQL,
+    "week_start": MONDAYS_SQL,
+    "derive_units": UNIT_CONVERSIONS_SQL,
+    "date_floor_filter": RECENT_RANGES_SQL,
+    "l1_forecast": L1_FORECAST_SQL,
+    "l1_current": L1_CURRENT_SQL,
+    "l1_location": L1_LOCATION_SQL,
+}
+
+# Columns that hold the run's clock and cannot be stated by SQL.
+CLOCK_COLUMNS = ("load_process_dt", "load_dt")

@@ -47,5 +47,47 @@ def alert_digest_message(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.alert_digest_message(spark, lines, d(ALERTS_EXEC_DATE), upcoming.count())
 
 
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_ROUND2 = "round(CAST(printf('%.14e', {x}) AS DECIMAL(38,20)), 2)::DOUBLE"
+
+TREND_SERIES_SQL = """
+SELECT location_id, avg_temp_c, date_range_start FROM mart_temperature_stats
+ORDER BY location_id ASC NULLS LAST, date_range_start ASC NULLS LAST"""
+
+TOP_FIVE_RECENT_SQL = ("SELECT location_id, " + _ROUND2.format(x="avg(avg_temp_c)") + " AS avg_temperature "
+                       "FROM mart_temperature_stats WHERE date_range_start >= DATE '2025-03-30' - INTERVAL 7 DAY "
+                       "GROUP BY location_id ORDER BY avg_temperature DESC NULLS FIRST, location_id ASC NULLS LAST "
+                       "LIMIT 5")
+
+FLUCTUATION_SERIES_SQL = ("SELECT location_id, date_range_start, "
+                          + _ROUND2.format(x="max_temp_c - min_temp_c") + " AS fluctuation_c "
+                          "FROM mart_temperature_stats ORDER BY location_id ASC NULLS LAST, "
+                          "date_range_start ASC NULLS LAST")
+
+HOT_RANGE_COUNTS_SQL = """
+SELECT location_id, count(*) AS heat_alert_days FROM mart_temperature_stats WHERE max_temp_c > 35
+GROUP BY location_id ORDER BY heat_alert_days DESC"""
+
+WEEKLY_CHANGE_SQL = ("WITH w AS (SELECT location_id, CAST(date_trunc('week', date_range_start) AS DATE) AS week, "
+                     + _ROUND2.format(x="avg(avg_temp_c)") + " AS weekly_avg_temp "
+                     "FROM mart_temperature_stats GROUP BY ALL), "
+                     "p AS (SELECT *, lag(weekly_avg_temp) OVER (PARTITION BY location_id ORDER BY week) "
+                     "AS prev_week_temp FROM w) "
+                     "SELECT location_id, week, weekly_avg_temp, prev_week_temp, "
+                     + _ROUND2.format(x="weekly_avg_temp - prev_week_temp") + " AS wow_change "
+                     "FROM p WHERE prev_week_temp IS NOT NULL")
+
+ALERTS_FROM_RUN_DATE_SQL = """
+SELECT location_id, date, maxtemp_c, totalprecip_mm, maxwind_kph, alert_extreme_heat, alert_storm
+FROM mart_weather_alerts WHERE date >= DATE '2025-03-24' ORDER BY location_id, date"""
+
 # Reference SQL for the jobs above, keyed by job name.
-REFERENCE_SQL: dict[str, str] = {}
+REFERENCE_SQL: dict[str, str] = {
+    "temperature_trend": TREND_SERIES_SQL,
+    "top_cities_recent": TOP_FIVE_RECENT_SQL,
+    "temperature_fluctuation": FLUCTUATION_SERIES_SQL,
+    "heat_alert_count": HOT_RANGE_COUNTS_SQL,
+    "week_over_week": WEEKLY_CHANGE_SQL,
+    "upcoming_alerts": ALERTS_FROM_RUN_DATE_SQL,
+}
