@@ -31,13 +31,23 @@ def round_half_away(x: Column, places: int = 2) -> Column:
     """Round a double as a relational database does for ``round(x::numeric, places)``:
     the double is first written with 15 significant digits, then that decimal is rounded
     half away from zero.  ``20.005 - 19`` therefore gives 1.01, not binary rounding's 1.00.
-    NaN gives NULL; magnitudes from 1e15 up have no fractional digits left and pass through.
+
+    Away from a tie the two readings agree, so most rows take a pure double expression;
+    only values within a hair of a tie (or very large) go through the 15-digit decimal
+    text.  NaN gives NULL; magnitudes from 1e15 up have no fractional digits left.
     """
+    scale = float(10 ** places)
+    ax = F.abs(x)
+    scaled = ax * F.lit(scale)
+    frac = scaled - F.floor(scaled)
+    fast = (ax < F.lit(1e7)) & (F.abs(frac - F.lit(0.5)) > F.lit(1e-4))
+    fast_value = F.signum(x) * F.floor(scaled + F.lit(0.5)) / F.lit(scale) + F.lit(0.0)
     as_decimal = F.format_string("%.14e", x).try_cast("decimal(38,20)")
-    rounded = F.round(as_decimal, places).cast("double")
+    exact = F.round(as_decimal, places).cast("double") + F.lit(0.0)
     return (F.when(x.isNull() | F.isnan(x), F.lit(None).cast("double"))
-            .when(F.abs(x) >= 1e15, x)
-            .otherwise(rounded))
+            .when(fast, fast_value)
+            .when(ax >= F.lit(1e15), x)
+            .otherwise(exact))
 
 
 def round_difference(a: Column, b: Column, places: int = 2) -> Column:
