@@ -40,10 +40,11 @@ def finite_or_null(x: Column) -> Column:
     return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
 
 
-def coerce_string(value: Column, strict: bool = False) -> Column:
+def coerce_string(value: Column, strict: bool = False, kind: Column | None = None) -> Column:
     """Any value as text.  Missing or null gives the text ``None`` (NULL when ``strict``);
-    booleans render as ``True``/``False``; objects and arrays as JSON text."""
-    kind = json_kind(value)
+    booleans render as ``True``/``False``; objects and arrays as JSON text.  ``kind`` may
+    pass a precomputed :func:`json_kind` of ``value``."""
+    kind = json_kind(value) if kind is None else kind
     missing = F.lit(None).cast("string") if strict else F.lit("None")
     return (
         F.when(kind.isNull() | (kind == "null"), missing)
@@ -54,9 +55,9 @@ def coerce_string(value: Column, strict: bool = False) -> Column:
     )
 
 
-def coerce_float(value: Column) -> Column:
+def coerce_float(value: Column, kind: Column | None = None) -> Column:
     """Numbers, decimal text and booleans to double; anything else, NaN and infinities to NULL."""
-    kind = json_kind(value)
+    kind = json_kind(value) if kind is None else kind
     text = _string(value)
     raw = (
         F.when(kind.isin("number", "boolean"), F.try_variant_get(value, "$", "double"))
@@ -65,10 +66,10 @@ def coerce_float(value: Column) -> Column:
     return finite_or_null(raw)
 
 
-def coerce_integer(value: Column, sql_type: str = "int") -> Column:
+def coerce_integer(value: Column, sql_type: str = "int", kind: Column | None = None) -> Column:
     """Numbers truncate toward zero, whole-number text converts, booleans give 1 or 0;
     fractional text and every other value give NULL, as do values out of range."""
-    kind = json_kind(value)
+    kind = json_kind(value) if kind is None else kind
     text = _string(value)
     return (
         F.when(kind == "number", F.try_variant_get(value, "$", sql_type))
@@ -77,11 +78,11 @@ def coerce_integer(value: Column, sql_type: str = "int") -> Column:
     )
 
 
-def coerce_boolean(value: Column, strict: bool = False) -> Column:
+def coerce_boolean(value: Column, strict: bool = False, kind: Column | None = None) -> Column:
     """Truthiness: ASCII digit text is read as an integer, everything else by Python's
     ``bool``.  False for missing, null, false, numeric zero, empty text, all-zero digits,
     ``[]`` and ``{}``; true otherwise.  With ``strict`` only 0, 1, true and false convert."""
-    kind = json_kind(value)
+    kind = json_kind(value) if kind is None else kind
     if strict:
         text = F.lower(F.trim(_string(value)))
         number = F.try_variant_get(value, "$", "double")
@@ -99,7 +100,7 @@ def coerce_boolean(value: Column, strict: bool = False) -> Column:
         .when(kind == "number", F.coalesce(number != 0.0, F.lit(True)))
         .when(kind == "string",
               F.when(text.rlike(DIGITS_TEXT), ~text.rlike(ZEROS_TEXT)).otherwise(F.length(text) > 0))
-        .when(kind == "object", F.schema_of_variant(value) != "OBJECT<>")
+        .when(kind == "object", F.size(F.try_variant_get(value, "$", "map<string,variant>")) > 0)
         .otherwise(F.coalesce(F.size(F.try_variant_get(value, "$", "array<variant>")) > 0, F.lit(False)))
     )
 
@@ -124,37 +125,42 @@ def parse_second_text(text: Column) -> Column:
     return _parse_wall_clock(text, SECOND_TEXT, SECOND_FORMAT)
 
 
-def coerce_date(value: Column) -> Column:
-    return parse_date_text(F.when(json_kind(value) == "string", _string(value)))
+def _text_only(value: Column, kind: Column | None) -> Column:
+    kind = json_kind(value) if kind is None else kind
+    return F.when(kind == "string", _string(value))
 
 
-def coerce_datetime(value: Column) -> Column:
-    return parse_minute_text(F.when(json_kind(value) == "string", _string(value)))
+def coerce_date(value: Column, kind: Column | None = None) -> Column:
+    return parse_date_text(_text_only(value, kind))
 
 
-def coerce_timestamp(value: Column) -> Column:
-    return parse_second_text(F.when(json_kind(value) == "string", _string(value)))
+def coerce_datetime(value: Column, kind: Column | None = None) -> Column:
+    return parse_minute_text(_text_only(value, kind))
 
 
-def coerce(value: Column, data_type: str) -> Column:
+def coerce_timestamp(value: Column, kind: Column | None = None) -> Column:
+    return parse_second_text(_text_only(value, kind))
+
+
+def coerce(value: Column, data_type: str, kind: Column | None = None) -> Column:
     """Dispatch on a spec type name; an unknown name passes the value through as text."""
     name = (data_type or "").upper()
     if name == "STRING":
-        return coerce_string(value)
+        return coerce_string(value, kind=kind)
     if name == "FLOAT":
-        return coerce_float(value)
+        return coerce_float(value, kind=kind)
     if name == "INTEGER":
-        return coerce_integer(value, "int")
+        return coerce_integer(value, "int", kind=kind)
     if name == "BIGINT":
-        return coerce_integer(value, "bigint")
+        return coerce_integer(value, "bigint", kind=kind)
     if name == "BOOLEAN":
-        return coerce_boolean(value)
+        return coerce_boolean(value, kind=kind)
     if name == "DATE":
-        return coerce_date(value)
+        return coerce_date(value, kind=kind)
     if name == "DATETIME":
-        return coerce_datetime(value)
+        return coerce_datetime(value, kind=kind)
     if name == "TIMESTAMP":
-        return coerce_timestamp(value)
+        return coerce_timestamp(value, kind=kind)
     return F.try_variant_get(value, "$", "string")
 
 

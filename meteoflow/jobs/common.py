@@ -19,8 +19,18 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a few large input splits to every core: documents are parsed row by row, so a
+    table stored as one or two files would otherwise be parsed by one or two tasks.  Input
+    that already has a split per core is left as it is (no shuffle)."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, DOCUMENTS).select("doc_id", "object_name", "received_at", "body")
+    return spread(table(spark, data_dir, DOCUMENTS).select("doc_id", "object_name", "received_at", "body"))
 
 
 def every_delivery_records(spark: SparkSession, data_dir: str) -> DataFrame:

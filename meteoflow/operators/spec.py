@@ -138,24 +138,30 @@ def resolve_rule(name: str | None, registry: Mapping[str, Rule], overrides: Mapp
     return None
 
 
-def spec_column(col: ColumnSpec, record: Column, element: Column | None, lineage: Mapping[str, Column],
-                rules: Mapping[str, Rule] | None = None) -> Column:
-    """One spec column as an expression: extract, transform, coerce, validate."""
-    if col.mapping in LINEAGE_MAPPINGS:
-        source = lineage[col.mapping]
-        return source.cast(col.spark_type).alias(col.name)
+def _leaf(col: ColumnSpec, record: Column, element: Column | None, rules) -> Column:
+    """The raw (transformed) VARIANT a spec column reads."""
     base = element if (col.array_path and element is not None) else record
     value = get_path(base, col.element_path)
     transform = resolve_rule(col.transformation, TRANSFORMATIONS, rules)
-    if transform is not None:
-        value = transform(value)
-    typed = coerce(value, col.data_type)
+    return transform(value) if transform is not None else value
+
+
+def _typed(col: ColumnSpec, value: Column, kind: Column | None, rules) -> Column:
+    typed = coerce(value, col.data_type, kind=kind)
     validator = resolve_rule(col.validation, VALIDATIONS, rules)
     if validator is not None:
         typed = validator(typed)
     return typed.cast(col.spark_type).alias(col.name)
 
 
+def spec_column(col: ColumnSpec, record: Column, element: Column | None, lineage: Mapping[str, Column],
+                rules: Mapping[str, Rule] | None = None) -> Column:
+    """One spec column as a single expression: extract, transform, coerce, validate."""
+    if col.mapping in LINEAGE_MAPPINGS:
+        return lineage[col.mapping].cast(col.spark_type).alias(col.name)
+    return _typed(col, _leaf(col, record, element, rules), None, rules)
+
+
 def apply_column_spec(records: DataFrame, spec: TableSpec, *, record_col: str = "record",
                       city_key_col: str = "location_id", batch_id: str | Column | None = None,
                       load_dt=None, keep: list[str] | None = None,
@@ -165,6 +171,9 @@ def apply_column_spec(records: DataFrame, spec: TableSpec, *, record_col: str =
     A spec that reads from an array gives one row per element, with ``day_index`` from 0
     in array order; a missing or empty array gives no rows.  Bad values become NULL and
     never drop a row.  ``keep`` names input columns carried in front of the spec columns.
+
+    The plan has three projections: every leaf is extracted once, its JSON kind is
+    computed once, and the coercions read both, so no path is walked twice.
     """
     keep = list(keep or [])
     lineage = {
@@ -174,16 +183,27 @@ def apply_column_spec(records: DataFrame, spec: TableSpec, *, record_col: str =
     }
     array_path = spec.array_path
     record = F.col(record_col)
+    carried = list(dict.fromkeys(keep + [city_key_col]))
     if array_path:
-        carried = list(dict.fromkeys(keep + [city_key_col, record_col]))
-        exploded = records.select(
-            *carried,
+        source = records.select(
+            *list(dict.fromkeys(carried + [record_col])),
             F.posexplode(F.try_variant_get(get_path(record, array_path), "$", "array<variant>"))
             .alias("day_index", "_element"))
-        cols = [spec_column(c, record, F.col("_element"), lineage, rules) for c in spec.columns]
-        return exploded.select(*keep, "day_index", *cols)
-    cols = [spec_column(c, record, None, lineage, rules) for c in spec.columns]
-    return records.select(*keep, *cols)
+        element = F.col("_element")
+        carried = carried + ["day_index"]
+    else:
+        source, element = records, None
+    leaves = {i: c for i, c in enumerate(spec.columns) if c.mapping not in LINEAGE_MAPPINGS}
+    extracted = source.select(*carried, *[_leaf(c, record, element, rules).alias(f"_v{i}") for i, c in leaves.items()])
+    kinds = extracted.select("*", *[json_kind(F.col(f"_v{i}")).alias(f"_k{i}") for i in leaves])
+    out = []
+    for i, c in enumerate(spec.columns):
+        if i in leaves:
+            out.append(_typed(c, F.col(f"_v{i}"), F.col(f"_k{i}"), rules))
+        else:
+            out.append(lineage[c.mapping].cast(c.spark_type).alias(c.name))
+    head = keep + (["day_index"] if array_path else [])
+    return kinds.select(*head, *out)
 
 
 def record_kind(record: Column) -> Column:
