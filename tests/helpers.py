@@ -81,8 +81,19 @@ def assert_same_fingerprint(df, data_dir: str, sql: str):
     aggs_spark = [F.count(F.lit(1)).alias("n"), F.countDistinct("location_id").alias("nloc")]
     aggs_sql = ["count(*) AS n", "count(DISTINCT location_id) AS nloc"]
     for c in nums:
-        aggs_spark += [F.count(c).alias(f"n_{c}"), F.round(F.sum(c), 6).alias(f"s_{c}")]
-        aggs_sql += [f"count({c}) AS n_{c}", f"round(sum({c}), 6) AS s_{c}"]
+        if types[c] == "double":
+            # Exact fingerprint of doubles: each finite value in hundredths, summed as a decimal,
+            # so the order of summation cannot change the result.
+            scaled = F.when(~F.isnan(c) & (F.abs(c) < 1e15), F.round(F.col(c) * 100).cast("decimal(20,0)"))
+            aggs_spark += [F.count(c).alias(f"n_{c}"), F.sum(scaled).alias(f"s_{c}"),
+                           F.count(F.when(F.isnan(c), 1)).alias(f"nan_{c}")]
+            aggs_sql += [f"count({c}) AS n_{c}",
+                         f"sum(CASE WHEN NOT isnan({c}) AND abs({c}) < 1e15 "
+                         f"THEN CAST(round({c} * 100) AS DECIMAL(20,0)) END) AS s_{c}",
+                         f"count(CASE WHEN isnan({c}) THEN 1 END) AS nan_{c}"]
+        else:
+            aggs_spark += [F.count(c).alias(f"n_{c}"), F.sum(c).alias(f"s_{c}")]
+            aggs_sql += [f"count({c}) AS n_{c}", f"sum({c}) AS s_{c}"]
     for c in dates:
         aggs_spark += [F.count(c).alias(f"n_{c}"), F.sum(F.datediff(F.col(c), F.lit("2000-01-01"))).alias(f"s_{c}")]
         aggs_sql += [f"count({c}) AS n_{c}", f"sum({c} - DATE '2000-01-01') AS s_{c}"]
