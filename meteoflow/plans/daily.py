@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from meteoflow.operators.flatten import city_records, flatten_with_spec, parse_documents
 from meteoflow.operators.merge import DAY_KEYS, STAGED_TYPERS, apply_batches_in_order
 from meteoflow.operators.weather_specs import CURRENT_SPEC, FORECAST_SPEC, LOCATION_SPEC
+from meteoflow.session import scratch_path
 from meteoflow.sources.snapshots import latest_deliveries, snapshot_date_of
 
 log = logging.getLogger(__name__)
@@ -77,7 +78,14 @@ def backfill_forecast(docs: DataFrame, l0_forecast: DataFrame, start: _dt.date,
     lo, hi = rng
     in_range = docs.where(snapshot_date_of(F.col("object_name")).between(F.lit(lo), F.lit(hi)))
     rows = flatten_forecast_documents(usable_deliveries(in_range), batch_id, load_dt, typed=True)
-    return apply_batches_in_order(l0_forecast, rows, DAY_KEYS, "snapshot_date")
+    # The keyed replacement reads the flattened rows three times (newest day per key, the
+    # kept rows, the rows with a NULL key).  Writing them once to the shared scratch folder
+    # parses every document once, lets the per-key aggregate read only its three columns,
+    # and cuts the lineage back to the raw documents.
+    spark = docs.sparkSession
+    path = scratch_path(spark, "backfill-rows")
+    rows.write.mode("errorifexists").parquet(path)
+    return apply_batches_in_order(l0_forecast, spark.read.parquet(path), DAY_KEYS, "snapshot_date")
 
 
 def load_staged_batches(target: DataFrame, staged: DataFrame, table: str, load_dt: _dt.datetime,
