@@ -7,7 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoflow.llm import kd_search, line_dedup, sentencepiece_codec, token_counts, token_files, warc
+from meteoflow.llm import (decontaminate, kd_search, line_dedup, near_dedup, pii, quality, sentencepiece_codec, token_counts,
+                           token_files, warc)
+
+#: A third of the documents, whose labels are never learned from.
+HELD_OUT = "pmod(crc32(cast(doc_id as string)), 3) = 1"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,3 +52,31 @@ def token_file_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pages as web archives and read one row per record back."""
     return warc.read_archives(warc.write_archives(table(spark, data_dir, "pages")))
+
+
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, also with other numbers, names or units."""
+    return decontaminate.leaked_items(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def fitted_quality(spark: SparkSession, documents: DataFrame, data_dir: str) -> quality.AttentionModel:
+    """The quality model, learned from the labels outside the held-out third."""
+    return quality.fit(documents, table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality: ``doc_id, held_out, score, predicted``."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "text")
+    return (quality.score(documents, fitted_quality(spark, documents, data_dir))
+            .select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score", F.expr("cast(score >= 0.5 as int)").alias("predicted")))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of e-mail and IP addresses, card and phone numbers in each document."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "text")
+    return pii.find_personal_data(documents, pii.fit(documents))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the smallest doc_id of its near-duplicate group."""
+    return near_dedup.near_duplicate_groups(table(spark, data_dir, "documents"))
