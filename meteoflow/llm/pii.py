@@ -176,8 +176,9 @@ def rewritten(kind: str, value: str, turn: int) -> str:
 def training_texts(text: str) -> list[tuple[str, list]]:
     """Surroundings of each plain span with the span rewritten, and of cues that are no span."""
     spans, out = pattern_spans(text), []
-    for turn, (a, kind, b) in enumerate(spans):
-        left, value, right = text[max(0, a - MARGIN):a], rewritten(kind, text[a:b], turn + a), text[b:b + MARGIN]
+    edges = [0, *(b for _, _, b in spans)], [*(a for a, _, _ in spans[1:]), len(text)]
+    for turn, ((a, kind, b), before, after) in enumerate(zip(spans, *edges)):
+        left, value, right = text[max(before, a - MARGIN):a], rewritten(kind, text[a:b], turn + a), text[b:min(after, b + MARGIN)]
         if not pattern_spans(left + value + right):
             out.append((left + value + right, [(len(left), kind, len(left) + len(value))]))
     for m in CUE.finditer(text):
