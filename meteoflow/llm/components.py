@@ -23,7 +23,8 @@ def components(links: DataFrame) -> DataFrame:
     def star(edges: DataFrame, around: DataFrame, centre_too: bool) -> DataFrame:
         least = around.groupBy("a").agg(F.min("b").alias("least"))
         least = least.select("a", F.least("a", "least").alias("least"))
-        moved = edges.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        # dealt anew, so that the join can split the partition of an id with many links
+        moved = edges.join(least.hint("rebalance"), "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         if centre_too:
             moved = moved.union(least.select("a", F.col("least").alias("b")))
         return moved.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()

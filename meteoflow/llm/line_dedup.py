@@ -36,7 +36,8 @@ def dropped_line_bitmaps(documents: DataFrame, min_length: int = 40, min_documen
     firsts = (ordered.select("high", "low", F.first("doc_id").over(stream).alias("keeper"),
                              F.lag("doc_id").over(stream).eqNullSafe(F.col("doc_id")).alias("again"))
               .groupBy("high", "low").agg(F.max("keeper").alias("keeper"), F.count_if(~F.col("again")).alias("n")))
-    shared = firsts.where(F.col("n") >= min_documents).drop("n")
+    # dealt anew, so that the join below can split the partition of a key with many lines
+    shared = firsts.where(F.col("n") >= min_documents).drop("n").hint("rebalance")
     return (ordered.join(shared, ["high", "low"]).where("doc_id < keeper")
             .groupBy("doc_id", F.expr("position div 64").alias("word"))
             .agg(F.expr("bit_or(shiftleft(1L, position % 64))").alias("bits"))
