@@ -24,7 +24,7 @@ class WordEncoder(dict):
     ``limit`` words in memory.
     """
 
-    def __init__(self, tokenizer_json: str, pack, known=(), limit: int = 400_000):
+    def __init__(self, tokenizer_json: str, pack, known=(), limit: int = 300_000):
         super().__init__(known)
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()

@@ -48,7 +48,7 @@ def template_windows(items: DataFrame) -> DataFrame:
     they are too short to be told from ordinary text.
     """
     def run(batches):
-        codes = kept("word codes", "", WordCodes)
+        codes = kept("template words", WordCodes)
         for batch in batches:
             rows = []
             for item_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
@@ -69,7 +69,7 @@ def matching_windows(documents: DataFrame, wanted: np.ndarray) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(wanted)
 
     def run(batches):
-        codes, wanted = kept("word codes", "", WordCodes), shared.value
+        codes, wanted = kept("template words", WordCodes), shared.value
         low = np.uint64((1 << 22) - 1)
         seen = np.zeros(int(low) + 1, bool)  # a quick test by the low bits before the search
         seen[wanted & low] = True

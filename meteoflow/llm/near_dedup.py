@@ -88,7 +88,7 @@ def alike(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
 
 
 def _codes(text: str) -> np.ndarray:
-    return words_of(text, kept("words", "", lambda: WordCodes(PUNCTUATION, typed=False)))
+    return words_of(text, kept("words", lambda: WordCodes(PUNCTUATION, typed=False)))
 
 
 def sketched(documents: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ class PrefixTableCodec(dict):
     ``limit`` words stay in memory.
     """
 
-    def __init__(self, model: bytes, limit: int = 400_000):
+    def __init__(self, model: bytes, limit: int = 300_000):
         super().__init__()
         sp = SentencePieceProcessor(model_proto=model)
         ids = range(sp.get_piece_size())
@@ -74,7 +74,7 @@ class PrefixTableCodec(dict):
         if found is None:
             a, b = self.text[left], self.text[right]
             found = self.merged(a + b) == [a, b]
-            if len(self.pairs) < 4 * self.limit:
+            if len(self.pairs) < self.limit:
                 self.pairs[left, right] = found
         return found
 
@@ -131,7 +131,7 @@ def encode_and_decode(documents: DataFrame, model_path: str, keep_ids: bool = Fa
     key, shared = hashlib.sha256(model).hexdigest(), documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
-        codec = kept("sentencepiece", key, lambda: PrefixTableCodec(shared.value))
+        codec = kept(f"sentencepiece {key}", lambda: PrefixTableCodec(shared.value))
         for batch in batches:
             rows = []
             for text in batch.column(1):

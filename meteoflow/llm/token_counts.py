@@ -40,7 +40,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, token_limit: int = 5
     shared = spark.sparkContext.broadcast((source, frequent_word_lengths(source)))
 
     def count(batches):
-        encoder = kept("token lengths", key, lambda: WordEncoder(shared.value[0], len, shared.value[1]))
+        encoder = kept(f"token lengths {key}", lambda: WordEncoder(shared.value[0], len, shared.value[1]))
         for batch in batches:
             tokens = [sum(encoder.values_of(text.as_py())) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(tokens, pa.int64())],

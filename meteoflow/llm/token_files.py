@@ -38,7 +38,7 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, end_id: int = 0
     shared = spark.sparkContext.broadcast(source)
 
     def write(batches):
-        encoder = kept("token ids", key, lambda: WordEncoder(shared.value, packer(dtype)))
+        encoder = kept(f"token ids {key}", lambda: WordEncoder(shared.value, packer(dtype)))
         end = packer(dtype)([end_id])
         name, width, at, index = new_name(folder, ""), len(end), 0, []
         with open_output(name + ".ids") as out:

@@ -27,7 +27,7 @@ class WordCodes(dict):
     words are kept.
     """
 
-    def __init__(self, edges: re.Pattern = EDGES, typed: bool = True, limit: int = 400_000):
+    def __init__(self, edges: re.Pattern = EDGES, typed: bool = True, limit: int = 250_000):
         super().__init__()
         self.edges, self.typed, self.limit = edges, typed, limit
 

@@ -1,16 +1,16 @@
-"""Objects that a Python worker keeps from one task to the next."""
+"""The object that a Python worker keeps from one task to the next."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from typing import Any
 
-_kept: dict[str, tuple[str, Any]] = {}
+_kept: dict[str, Any] = {}
 
 
-def kept(kind: str, key: str, make: Callable[[], Any]) -> Any:
-    """The worker's object of this kind, made anew when the key changes."""
-    if kind not in _kept or _kept[kind][0] != key:
-        _kept.pop(kind, None)
-        _kept[kind] = (key, make())
-    return _kept[kind][1]
+def kept(key: str, make: Callable[[], Any]) -> Any:
+    """The object made for the key.  A new key's object takes the last one's place in memory."""
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
