@@ -138,8 +138,8 @@ def near_duplicate_groups(documents: DataFrame, similarity: float = 0.8) -> Data
     Equal texts are first reduced to one.  In each bucket of texts that share a sketch, all
     are aligned with the one of the smallest id, the hub, so a group of any size gives one
     pair for each member.  Texts unlike their hub, as where a common passage filled the
-    sketch, go on to narrower buckets of those that share a further sketch, until none is
-    left.
+    sketch, go on to narrower buckets of those that also share one of the next three sketches,
+    until none is left.
     """
     spark = documents.sparkSession
     folder = new_folder(spark, "near-duplicates")
@@ -161,8 +161,8 @@ def near_duplicate_groups(documents: DataFrame, similarity: float = 0.8) -> Data
         links.append(tested.where("alike").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
         unlike = members.join(tested.where("NOT alike"), ["doc_id", "hub"]).select("doc_id", "bucket", F.col("last").alias("before"))
         rows = (unlike.join(all_texts.select("doc_id", "sketches").dropDuplicates(["doc_id"]), "doc_id")
-                .select("doc_id", "bucket", "before", F.posexplode("sketches").alias("last", "value")).where("last > before")
-                .select("doc_id", "last", F.xxhash64("bucket", "last", "value").alias("bucket")))
+                .selectExpr("doc_id", "bucket", "before", "posexplode(slice(sketches, before + 2, 3)) AS (next, value)")
+                .select("doc_id", F.expr("before + 1 + next").alias("last"), F.xxhash64("bucket", "value").alias("bucket")))
         step += 1
     groups = firsts.select("digest", F.col("one.doc_id").alias("first"))
     if links:
@@ -173,4 +173,5 @@ def near_duplicate_groups(documents: DataFrame, similarity: float = 0.8) -> Data
         groups = groups.join(tied, "first", "left").select("digest", F.coalesce("least", "first").alias("group_id"))
     else:
         groups = groups.withColumnRenamed("first", "group_id")
-    return all_texts.join(groups, "digest").select("doc_id", "group_id").distinct()
+    # dealt anew, so that the join can split the partition of a text with many copies
+    return all_texts.join(groups.hint("rebalance"), "digest").select("doc_id", "group_id").distinct()
