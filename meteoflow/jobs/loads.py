@@ -11,7 +11,7 @@ from meteoflow.jobs.common import d, documents, table
 from meteoflow.operators.merge import (DAY_KEYS, DIMENSION_KEYS, type_staged_forecast, type_staged_location, upsert)
 from meteoflow.plans.daily import backfill_forecast, load_staged_batches
 from meteoflow.plans.marts import alert_flags
-from meteoflow.plans.views import typed_cast as _typed_cast
+from meteoflow.plans.views import strict_date
 from meteoflow.session import new_batch_id, run_clock, scratch_path
 from meteoflow.sources import snapshots as S
 from meteoflow.sources.staged import read_staged, read_staged_batch as _read_staged_batch, write_staged
@@ -82,8 +82,8 @@ def write_staged_parquet(spark: SparkSession, data_dir: str, day: str = "2025-06
 def typed_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged date text cast to DATE with a plain cast that fails on bad text."""
     staged = table(spark, data_dir, "stage_forecast")
-    return staged.select("location_id", _typed_cast("snapshot_date", "date").alias("snapshot_date"),
-                         _typed_cast("date", "date").alias("date_value"))
+    return staged.select("location_id", strict_date("snapshot_date").alias("snapshot_date"),
+                         strict_date("date").alias("date_value"))
 
 
 def threshold_flags(spark: SparkSession, data_dir: str) -> DataFrame:

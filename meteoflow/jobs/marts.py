@@ -225,15 +225,6 @@ SELECT location_id, date, maxtemp_c, alert_extreme_heat, alert_storm FROM mart_w
 WHERE NOT EXISTS (SELECT 1 FROM delta d WHERE d.location_id = e.location_id AND d.date = e.date)
 UNION ALL SELECT location_id, date, maxtemp_c, alert_extreme_heat, alert_storm FROM delta"""
 
-CITY_MEANS_SQL = """
-WITH fc AS (SELECT l.name, avg(f.maxtemp_c) AS avg_max_temp_c, avg(f.mintemp_c) AS avg_min_temp_c,
-                   avg(f.avgtemp_c) AS avg_forecast_temp_c
-            FROM l0_forecast f JOIN l0_location l ON f.location_id = l.location_id GROUP BY l.name),
-     cur AS (SELECT l.name, avg(c.temp_c) AS avg_current_temp_c
-             FROM l0_current c JOIN l0_location l ON c.location_id = l.location_id GROUP BY l.name)
-SELECT fc.name, cur.avg_current_temp_c, fc.avg_max_temp_c, fc.avg_min_temp_c, fc.avg_forecast_temp_c
-FROM fc LEFT JOIN cur ON fc.name = cur.name"""
-
 AFTER_STATS_MARK_SQL = """
 SELECT location_id, date, maxtemp_c, mintemp_c, avgtemp_c, batch_id FROM l0_forecast
 WHERE date > (SELECT coalesce(max(date_range_end), DATE '2000-01-01') FROM mart_temperature_stats)"""
@@ -286,8 +277,6 @@ REFERENCE_SQL: dict[str, str] = {
     "weather_alerts": ALERT_DAYS_SQL,
     "weather_alerts_incremental": ALERT_DAYS_AFTER_MARK_SQL,
     "merge_incremental_delta": NARROWER_ALERTS_MERGE_SQL,
-    "city_temperature_comparison": CITY_MEANS_SQL,
-    "publish_model": CITY_MEANS_SQL,
     "high_water_filter": AFTER_STATS_MARK_SQL,
     "three_way_compare": SAME_DAY_LABELS_SQL,
     "round_difference": ROUNDED_SPREAD_SQL,

@@ -13,10 +13,10 @@ from meteoflow.functions import validate as V
 from meteoflow.functions.jsonvalue import get_path, json_kind, literal_text, text_of
 from meteoflow.functions.scalars import extract_date_text
 from meteoflow.jobs.common import documents, every_delivery_days, every_delivery_records
-from meteoflow.operators.flatten import (add_lineage, city_records, explode_entities as _explode_entities,
+from meteoflow.operators.flatten import (add_lineage, city_records, entries_of, explode_entities as _explode_entities,
                                          parse_documents, rejected_records)
 from meteoflow.operators.spec import TableSpec, apply_column_spec, register_rule
-from meteoflow.operators.weather_specs import CURRENT_CONFIG
+from meteoflow.operators.weather_specs import CURRENT_SPEC
 from meteoflow.plans.daily import (flatten_current_documents, flatten_forecast_documents,
                                    flatten_location_documents, usable_deliveries)
 from meteoflow.session import new_batch_id, run_clock
@@ -99,7 +99,7 @@ def nested_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """``current.condition`` of each city record as JSON text, in its original key order."""
     docs = documents(spark, data_dir)
     parsed = parse_documents(docs).withColumn(
-        "_texts", F.when(F.col("_is_object"), F.from_json("body", "map<string,string>")))
+        "_texts", entries_of(F.col("body"), "string"))
     ents = parsed.where(F.col("_is_object")).select(
         "doc_id", "_texts", F.posexplode("_entries").alias("position", "location_id", "record"))
     ents = ents.where(json_kind(F.col("record")) == "object")
@@ -107,7 +107,8 @@ def nested_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     value = _rec("current.condition")
     text = (F.when(value.isNull(), F.lit(None).cast("string"))
             .when(F.is_variant_null(value), F.lit("null"))
-            .otherwise(F.coalesce(F.get_json_object(raw, "$.current.condition"), F.to_json(value))))
+            .when(json_kind(value).isin("object", "array"), F.get_json_object(raw, "$.current.condition"))
+            .otherwise(F.to_json(value)))
     return ents.select("doc_id", "location_id", text.alias("condition_json"))
 
 
@@ -218,9 +219,8 @@ def flatten_location_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_column_spec_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current-conditions spec given as configuration, applied to every usable record."""
-    spec = TableSpec.from_mapping("current", CURRENT_CONFIG)
     records = city_records(usable_deliveries(documents(spark, data_dir)), keep=["snapshot_date", "object_name"])
-    return apply_column_spec(records, spec, batch_id=new_batch_id(), load_dt=run_clock(),
+    return apply_column_spec(records, CURRENT_SPEC, batch_id=new_batch_id(), load_dt=run_clock(),
                              keep=["snapshot_date", "object_name"])
 
 

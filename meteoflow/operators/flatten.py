@@ -1,10 +1,8 @@
 """Flattening raw snapshot documents into city records and spec-shaped rows.
 
 A document is one JSON object from city key to ``{location, current, forecast}``.  Its
-top-level entries are read with ``from_json(body, 'map<string,variant>')``, which keeps
-the order of the keys in the text (a VARIANT object sorts its keys, so the order has to
-come from the map).  Validity comes from ``try_parse_json``, which rejects truncated
-text and trailing junk.  Everything here is narrow: no shuffle.
+top-level entries are read as a map from key to VARIANT, which keeps the order of the
+keys in the text.  Everything here is narrow: no shuffle.
 """
 
 from __future__ import annotations
@@ -20,25 +18,23 @@ from meteoflow.operators.spec import TableSpec, apply_column_spec
 API_ERROR_KEY = "api_error"
 
 
+def entries_of(body: Column, value_type: str = "variant") -> Column:
+    """The top-level entries of a body that is one complete JSON object, in text order, else NULL.
+
+    The body is read as the only element of an array, so text behind the object, a second
+    object or a cut one makes it NULL.  Of a repeated key the last value counts.  Each entry
+    is a value of its own, so a document may be larger than one VARIANT can be.
+    """
+    found = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<map<string,{value_type}>>")
+    entries = F.when(F.size(found) == 1, F.get(found, F.lit(0)))
+    keys = F.map_keys(entries)
+    last = F.filter(F.map_entries(entries), lambda entry, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), entry["key"]))
+    return F.when(F.size(F.array_distinct(keys)) < F.size(keys), F.map_from_entries(last)).otherwise(entries)
+
+
 def parse_documents(docs: DataFrame, body_col: str = "body") -> DataFrame:
-    """Add ``_doc`` (the whole body as VARIANT, NULL when not complete JSON), ``_is_object``
-    and ``_entries`` (top-level entries in document order, only for JSON objects)."""
-    doc = F.try_parse_json(F.col(body_col))
-    parsed = docs.withColumn("_doc", doc)
-    is_obj = F.coalesce(F.schema_of_variant(F.col("_doc")).startswith("OBJECT"), F.lit(False))
-    return (parsed
-            .withColumn("_is_object", is_obj)
-            .withColumn("_entries", F.when(F.col("_is_object"),
-                                           F.from_json(F.col(body_col), "map<string,variant>"))))
-
-
-def usable_documents(docs: DataFrame, body_col: str = "body") -> DataFrame:
-    """Documents that parse as one JSON object, have keys and carry no ``api_error`` key."""
-    parsed = parse_documents(docs, body_col)
-    return parsed.where(
-        F.col("_is_object")
-        & (F.size("_entries") > 0)
-        & ~F.array_contains(F.map_keys("_entries"), F.lit(API_ERROR_KEY)))
+    """Add ``_entries`` (top-level entries in document order) and ``_is_object`` (whether there are any to read)."""
+    return docs.withColumn("_entries", entries_of(F.col(body_col))).withColumn("_is_object", F.col("_entries").isNotNull())
 
 
 def explode_entities(parsed: DataFrame, keep: list[str]) -> DataFrame:

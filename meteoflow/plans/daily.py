@@ -138,7 +138,7 @@ def run_day(spark: SparkSession, docs: DataFrame, l0: dict, marts: dict, exec_da
 
     def load(table: str, keys) -> DataFrame:
         # Staged rows written by this library are already typed; only load_dt is restamped.
-        batch = (staged[table].drop("object_name", "day_index").dropDuplicates()
+        batch = (staged[table].drop("object_name", "day_index")
                  .withColumn("load_dt", F.lit(as_of).cast("timestamp_ntz")))
         out = apply_batches_in_order(l0[f"l0_{table}"], batch, keys, "snapshot_date")
         path = f"{warehouse_root}/l0/{table}/v-{batch_id}"

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CURRENT_TYPES = [
@@ -37,6 +37,13 @@ def typed_cast(c, sql_type: str):
     return F.col(c).cast(sql_type) if isinstance(c, str) else c.cast(sql_type)
 
 
+def strict_date(name: str) -> Column:
+    """A text column as DATE: ``yyyy-MM-dd`` converts, NULL stays NULL, anything else fails the job."""
+    text = F.col(name)
+    wrong = F.raise_error(F.concat(F.lit(f"{name} holds no date: "), text)).cast("date")
+    return F.when(text.isNull() | text.rlike(r"^\d{4}-\d{2}-\d{2}$"), text.cast("date")).otherwise(wrong)
+
+
 def _typed(df: DataFrame, types, as_of: _dt.datetime, extra=()) -> DataFrame:
     cols = [typed_cast(name, t).alias(name) for name, t in types]
     cols += list(extra)

@@ -100,16 +100,13 @@ def test_alert_digest_lines_odd_rows(spark):
 
 
 @pytest.mark.parametrize("which", ODD_AND_SMALL)
-def test_digest_message_is_numbered_text(spark, sf_small, odd_dir, which):
+def test_digest_message_is_one_text(spark, sf_small, odd_dir, which):
     data_dir = _dir(which, sf_small, odd_dir)
     lines = reports.alert_digest(spark, data_dir).collect()
-    msg = reports.alert_digest_message(spark, data_dir).collect()
-    numbers = [r["line_no"] for r in msg]
-    assert numbers == list(range(1, len(msg) + 1))
-    texts = [r["text"] for r in msg]
-    assert texts[0].startswith("🌦️ *Weather Alerts Summary for ")
-    for line in lines:
-        assert line["line"] in texts
+    [message] = reports.alert_digest_message(spark, data_dir).collect()
+    texts = message["message"].split("\n")
+    assert texts[0] == "Heat and storm outlook from 2025-03-24"
+    assert [t for t in texts if t.startswith("• ")] == [line["line"] for line in lines]
     headers = [t for t in texts if t.startswith("📅 *")]
     assert len(headers) == len({r["date"] for r in lines})
 
