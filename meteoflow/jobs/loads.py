@@ -3,19 +3,25 @@ staged reads and writes, backfills, restarts and snapshot writing."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoflow.functions.scalars import nan_to_null
 from meteoflow.jobs.common import d, documents, table
-from meteoflow.operators.merge import (DAY_KEYS, DIMENSION_KEYS, type_staged_forecast, type_staged_location, upsert)
-from meteoflow.plans.daily import backfill_forecast, load_staged_batches
+from meteoflow.operators.merge import (DAY_KEYS, DIMENSION_KEYS, STAGED_TYPERS, newest_rows_per_key,
+                                       type_staged_forecast, type_staged_location)
+from meteoflow.operators.quality import l0_checks, run_suite
+from meteoflow.plans.daily import backfill, flatten_current_documents, replace_in_table, usable_deliveries
 from meteoflow.plans.marts import alert_flags
 from meteoflow.plans.views import strict_date
 from meteoflow.session import new_batch_id, run_clock, scratch_path
 from meteoflow.sources import snapshots as S
 from meteoflow.sources.staged import read_staged, read_staged_batch as _read_staged_batch, write_staged
-from meteoflow.sources.warehouse import evolve_schema, load_batches, schema_rows
+from meteoflow.sources.warehouse import create_day_table, evolve_schema, load_batches, read_day_table, schema_rows
+
+log = logging.getLogger(__name__)
 
 STAGE_FORECAST_DDL = (
     "location_id string, date string, date_epoch bigint, maxtemp_c double, maxtemp_f double, mintemp_c double, "
@@ -26,34 +32,49 @@ STAGE_FORECAST_DDL = (
     "load_dt string, snapshot_date string")
 
 
+def _loaded(spark: SparkSession, data_dir: str, name: str, batch: DataFrame, keys) -> DataFrame:
+    """The stored L0 table after the keyed replacement; its checks run afterwards and failures are logged."""
+    tables = {t: table(spark, data_dir, t) for t in ("l0_forecast", "l0_current", "l0_location")}
+    tables[name] = replace_in_table(tables[name], name, batch, keys)
+    failed = run_suite(spark, tables, [c for c in l0_checks() if c.table == name]).where("status = 'fail'").collect()
+    for check in failed:
+        log.warning("%s.%s fails %s: %s", name, check.column_name, check.check_name, check.failures)
+    return tables[name]
+
+
+def _staged_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Staged rows typed for L0, only those of the newest day of each key; a day staged twice counts once."""
+    staged = STAGED_TYPERS[name](table(spark, data_dir, f"stage_{name}").dropDuplicates(), run_clock())
+    return newest_rows_per_key(staged, DIMENSION_KEYS if name == "location" else DAY_KEYS).drop("snapshot_date")
+
+
 def load_forecast_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged forecast day applied to L0 in snapshot order, keyed by (location_id, date)."""
-    return load_staged_batches(table(spark, data_dir, "l0_forecast"), table(spark, data_dir, "stage_forecast"),
-                               "forecast", run_clock(), DAY_KEYS)
+    return _loaded(spark, data_dir, "l0_forecast", _staged_rows(spark, data_dir, "forecast"), DAY_KEYS)
 
 
 def load_current_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_staged_batches(table(spark, data_dir, "l0_current"), table(spark, data_dir, "stage_current"),
-                               "current", run_clock(), DAY_KEYS)
+    """Every staged day of observations applied to L0 in snapshot order, keyed by (location_id, date)."""
+    return _loaded(spark, data_dir, "l0_current", _staged_rows(spark, data_dir, "current"), DAY_KEYS)
 
 
 def load_location_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_staged_batches(table(spark, data_dir, "l0_location"), table(spark, data_dir, "stage_location"),
-                               "location", run_clock(), DIMENSION_KEYS)
+    """Every staged location day applied to the dimension in snapshot order, keyed by location_id."""
+    return _loaded(spark, data_dir, "l0_location", _staged_rows(spark, data_dir, "location"), DIMENSION_KEYS)
 
 
 def upsert_by_day(spark: SparkSession, data_dir: str, day: str = "2025-05-31") -> DataFrame:
     """One staged forecast day replacing L0 rows by (location_id, date)."""
     staged = table(spark, data_dir, "stage_forecast")
     batch = type_staged_forecast(_read_staged_batch(staged, day).dropDuplicates(), run_clock(), keep_snapshot=False)
-    return upsert(table(spark, data_dir, "l0_forecast"), batch, DAY_KEYS)
+    return replace_in_table(table(spark, data_dir, "l0_forecast"), "l0_forecast", batch, DAY_KEYS)
 
 
 def upsert_dimension(spark: SparkSession, data_dir: str, day: str = "2025-06-14") -> DataFrame:
     """One staged location day replacing dimension rows by location_id."""
     staged = table(spark, data_dir, "stage_location")
     batch = type_staged_location(_read_staged_batch(staged, day).dropDuplicates(), run_clock(), keep_snapshot=False)
-    return upsert(table(spark, data_dir, "l0_location"), batch, DIMENSION_KEYS)
+    return replace_in_table(table(spark, data_dir, "l0_location"), "l0_location", batch, DIMENSION_KEYS)
 
 
 def evolve_table_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,27 +115,39 @@ def threshold_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_flags(staged)
 
 
+def _backfill(spark: SparkSession, data_dir: str, name: str, start: str, end: str | None) -> DataFrame:
+    return backfill(documents(spark, data_dir), table(spark, data_dir, f"l0_{name}"), name, d(start),
+                    d(end) if end else None, new_batch_id(), run_clock())
+
+
 def backfill_snapshot_range(spark: SparkSession, data_dir: str, start: str = "2025-06-15",
                             end: str | None = "2025-06-30") -> DataFrame:
     """Raw documents of every day in the range, applied to L0 forecast as one batch."""
-    return backfill_forecast(documents(spark, data_dir), table(spark, data_dir, "l0_forecast"),
-                             d(start), d(end) if end else None, new_batch_id(), run_clock())
+    return _backfill(spark, data_dir, "forecast", start, end)
+
+
+def backfill_current_range(spark: SparkSession, data_dir: str, start: str = "2025-06-15",
+                           end: str | None = "2025-06-30") -> DataFrame:
+    """Raw documents of every day in the range, applied to the L0 observations as one batch."""
+    return _backfill(spark, data_dir, "current", start, end)
+
+
+def backfill_location_range(spark: SparkSession, data_dir: str, start: str = "2025-06-15",
+                            end: str | None = "2025-06-30") -> DataFrame:
+    """Raw documents of every day in the range, applied to the L0 location dimension as one batch."""
+    return _backfill(spark, data_dir, "location", start, end)
 
 
 def resume_staged_load(spark: SparkSession, data_dir: str, stop_after: str = "2025-06-05") -> DataFrame:
     """A staged forecast load stopped after one day and restarted: committed days are
     skipped through the commit log, so the final table equals one uninterrupted load."""
     root = scratch_path(spark, "resume-load")
-    table_path = f"{root}/l0_forecast"
-    table(spark, data_dir, "l0_forecast").write.partitionBy("date").parquet(table_path)
-    staged = table(spark, data_dir, "stage_forecast")
-    load_dt = run_clock()
-    log_path = f"{root}/_commits"
-    load_batches(spark, table_path, staged, type_staged_forecast, load_dt, f"{root}/_staging", log_path,
-                 stop_after=stop_after)
-    load_batches(spark, table_path, staged, type_staged_forecast, load_dt, f"{root}/_staging", log_path)
-    cols = table(spark, data_dir, "l0_forecast").columns
-    return spark.read.parquet(table_path).select(*cols)
+    path = f"{root}/l0_forecast"
+    create_day_table(spark, path, table(spark, data_dir, "l0_forecast"))
+    staged, load_dt = table(spark, data_dir, "stage_forecast"), run_clock()
+    for stop in (stop_after, None):
+        load_batches(spark, path, staged, type_staged_forecast, load_dt, f"{root}/staging", f"{root}/commits", stop_after=stop)
+    return read_day_table(spark, path)
 
 
 def write_city_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,6 +155,18 @@ def write_city_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.city_snapshot_documents(table(spark, data_dir, "l0_current"))
 
 
+def snapshot_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations written as raw snapshot files, one per document, and flattened from these files."""
+    files = S.write_snapshot_files(write_city_snapshots(spark, data_dir), scratch_path(spark, "snapshot-files"))
+    rows = flatten_current_documents(usable_deliveries(files), new_batch_id(), run_clock())
+    return rows.drop("object_name", "batch_id", "load_dt")
+
+
+def quarantine_snapshot_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected raw documents written aside unchanged, each with the reason."""
+    return S.quarantine_documents(documents(spark, data_dir), scratch_path(spark, "quarantine"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _FORECAST_DOUBLES = ["maxtemp_c", "maxtemp_f", "mintemp_c", "mintemp_f", "avgtemp_c", "avgtemp_f", "maxwind_mph",

@@ -13,7 +13,7 @@ from meteoflow.plans import marts as M
 from meteoflow.plans import views as VW
 from meteoflow.plans.reports import ranges_since
 from meteoflow.session import run_clock, scratch_path
-from meteoflow.sources.warehouse import publish_table
+from meteoflow.sources.warehouse import publish, publish_table
 
 L1_AS_OF = "2025-06-01 10:00:00"
 FIRST_RUN_CUTOFF = "2025-03-31"
@@ -38,25 +38,26 @@ def l1_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def temperature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.temperature_statistics(_l1(spark, data_dir, "forecast"), run_clock())
+    return publish(M.temperature_statistics(_l1(spark, data_dir, "forecast"), run_clock()), "temperature_statistics")
 
 
 def temperature_statistics_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """A run on top of the stored statistics mart."""
-    return M.temperature_statistics(_l1(spark, data_dir, "forecast"), run_clock(),
-                                    existing=table(spark, data_dir, "mart_temperature_stats"))
+    return publish(M.temperature_statistics(_l1(spark, data_dir, "forecast"), run_clock(),
+                                            existing=table(spark, data_dir, "mart_temperature_stats")), "temperature_statistics")
 
 
 def highest_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.highest_temperature(_l1(spark, data_dir, "forecast"), run_clock())
+    return publish(M.highest_temperature(_l1(spark, data_dir, "forecast"), run_clock()), "highest_temperature")
 
 
 def highest_temperature_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """First run over rows dated up to the cutoff, then a second run over all rows merged
     by (location_id, date)."""
     fc = _l1(spark, data_dir, "forecast")
-    first = M.highest_temperature(fc.where(F.col("date") <= F.lit(d(FIRST_RUN_CUTOFF))), run_clock())
-    return M.highest_temperature(fc, run_clock(), existing=first)
+    first = publish(M.highest_temperature(fc.where(F.col("date") <= F.lit(d(FIRST_RUN_CUTOFF))), run_clock()),
+                    "highest_temperature")
+    return publish(M.highest_temperature(fc, run_clock(), existing=first), "highest_temperature")
 
 
 def temperature_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,17 +69,17 @@ def temperature_comparison_incremental(spark: SparkSession, data_dir: str) -> Da
     maximum forecast date."""
     cur, fc = _l1(spark, data_dir, "current"), _l1(spark, data_dir, "forecast")
     cutoff = F.col("date") <= F.lit(d(FIRST_RUN_CUTOFF))
-    first = M.temperature_comparison(cur.where(cutoff), fc.where(cutoff), run_clock())
+    first = publish(M.temperature_comparison(cur.where(cutoff), fc.where(cutoff), run_clock()), "temperature_comparison")
     return M.temperature_comparison(cur, fc, run_clock(), existing=first)
 
 
 def weather_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.weather_alerts(_l1(spark, data_dir, "forecast"), run_clock())
+    return publish(M.weather_alerts(_l1(spark, data_dir, "forecast"), run_clock()), "weather_alerts")
 
 
 def weather_alerts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.weather_alerts(_l1(spark, data_dir, "forecast"), run_clock(),
-                            existing=table(spark, data_dir, "mart_weather_alerts"))
+    return publish(M.weather_alerts(_l1(spark, data_dir, "forecast"), run_clock(),
+                                    existing=table(spark, data_dir, "mart_weather_alerts")), "weather_alerts")
 
 
 def city_temperature_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +102,7 @@ def merge_incremental_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     mark = high_water_mark(existing, "date", HIGH_WATER_FLOOR)
     delta = (M.weather_alerts_build(_l1(spark, data_dir, "forecast"), run_clock(), mark)
              .select("location_id", "date", "maxtemp_c", "alert_extreme_heat", "alert_storm", "load_process_dt"))
-    return merge_incremental(existing, delta, M.ALERT_KEYS)
+    return publish(merge_incremental(existing, delta, M.ALERT_KEYS), "weather_alerts")
 
 
 def high_water_filter(spark: SparkSession, data_dir: str) -> DataFrame:

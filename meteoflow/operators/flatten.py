@@ -25,16 +25,29 @@ def entries_of(body: Column, value_type: str = "variant") -> Column:
     object or a cut one makes it NULL.  Of a repeated key the last value counts.  Each entry
     is a value of its own, so a document may be larger than one VARIANT can be.
     """
-    found = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<map<string,{value_type}>>")
-    entries = F.when(F.size(found) == 1, F.get(found, F.lit(0)))
+    read = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<map<string,{value_type}>>")
+    one = F.filter(F.array(read), lambda found: F.size(found) == 1)
+    return F.get(F.transform(one, lambda found: _last_values(F.get(found, F.lit(0)))), F.lit(0))
+
+
+def _last_values(entries: Column) -> Column:
     keys = F.map_keys(entries)
     last = F.filter(F.map_entries(entries), lambda entry, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), entry["key"]))
     return F.when(F.size(F.array_distinct(keys)) < F.size(keys), F.map_from_entries(last)).otherwise(entries)
 
 
 def parse_documents(docs: DataFrame, body_col: str = "body") -> DataFrame:
-    """Add ``_entries`` (top-level entries in document order) and ``_is_object`` (whether there are any to read)."""
-    return docs.withColumn("_entries", entries_of(F.col(body_col))).withColumn("_is_object", F.col("_entries").isNotNull())
+    """Add ``_entries`` (top-level entries in document order) and ``_is_object`` (whether there are any to read).
+
+    The entries leave a generator, below which Spark can't move a later filter, so each body is parsed once.
+    """
+    return (docs.select("*", F.explode_outer(F.array(entries_of(F.col(body_col)))).alias("_entries"))
+            .withColumn("_is_object", F.col("_entries").isNotNull()))
+
+
+def is_usable(entries: Column) -> Column:
+    """Whether a document has entries and none of them reports an error of the feed."""
+    return F.coalesce((F.size(entries) > 0) & ~F.array_contains(F.map_keys(entries), F.lit(API_ERROR_KEY)), F.lit(False))
 
 
 def explode_entities(parsed: DataFrame, keep: list[str]) -> DataFrame:

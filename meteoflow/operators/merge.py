@@ -48,16 +48,7 @@ def apply_batches_in_order(target: DataFrame, batches: DataFrame, keys: Sequence
     since those are never deleted.  ``batches`` must already be typed like the target
     and carry ``order_col``.
     """
-    keys = list(keys)
-    keyed = batches.where(~_any_null(keys))
-    unkeyed = batches.where(_any_null(keys))
-    newest = keyed.groupBy(*keys).agg(F.max(order_col).alias("_newest"))
-    kept = (keyed.join(newest, keys, "inner")
-            .where(F.col(order_col) == F.col("_newest"))
-            .drop("_newest"))
-    survivors = target.join(newest.select(*keys), keys, "left_anti")
-    cols = target.columns
-    return survivors.unionByName(kept.select(*cols)).unionByName(unkeyed.select(*cols))
+    return upsert(target, newest_rows_per_key(batches, keys, order_col), keys)
 
 
 def newest_rows_per_key(rows: DataFrame, keys: Sequence[str] = DAY_KEYS,
@@ -73,20 +64,24 @@ def newest_rows_per_key(rows: DataFrame, keys: Sequence[str] = DAY_KEYS,
 
 def merge_incremental(existing: DataFrame | None, delta: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Incremental model merge: with no existing table the delta is the table; otherwise
-    existing rows whose key equals a delta key are removed, the rest are projected onto
-    the delta's columns (added columns are NULL, dropped ones vanish, retyped ones are
-    cast) and the delta is appended."""
+    existing rows whose key equals a delta key are removed and the delta is appended."""
     if existing is None:
         return delta
     keys = list(keys)
     delta_keys = delta.where(~_any_null(keys)).select(*keys).distinct()
     survivors = existing.join(delta_keys, keys, "left_anti")
-    existing_cols = set(survivors.columns)
-    projected = survivors.select(*[
-        (F.col(f.name).cast(f.dataType) if f.name in existing_cols else F.lit(None).cast(f.dataType)).alias(f.name)
-        for f in delta.schema.fields
-    ])
-    return projected.unionByName(delta)
+    return append_newer(survivors, delta)
+
+
+def append_newer(existing: DataFrame | None, delta: DataFrame) -> DataFrame:
+    """Stored rows in the delta's columns, then the delta, which must share no key with them.
+    Added columns are NULL in stored rows, dropped ones vanish and retyped ones are cast."""
+    if existing is None:
+        return delta
+    have = set(existing.columns)
+    return existing.select(*[
+        (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name) for f in delta.schema.fields
+    ]).unionByName(delta)
 
 
 def high_water_mark(existing: DataFrame | None, column: str, floor=_dt.date(2000, 1, 1)):

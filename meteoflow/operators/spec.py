@@ -204,7 +204,3 @@ def apply_column_spec(records: DataFrame, spec: TableSpec, *, record_col: str =
             out.append(lineage[c.mapping].cast(c.spark_type).alias(c.name))
     head = keep + (["day_index"] if array_path else [])
     return kinds.select(*head, *out)
-
-
-def record_kind(record: Column) -> Column:
-    return json_kind(record)

@@ -1,52 +1,48 @@
 """Raw documents to staged rows, L0 loads, backfills and the daily run.
 
-The daily run is one Spark application: flatten the day's documents (parsed once and
-cached for the three tables), stage them, load L0 with keyed replacement, gate, build the
-L1 views and marts, gate again and produce the alert reports.
+The daily run is one Spark application: set rejected documents aside, flatten and stage the
+others, replace their keys in L0, check it, build the L1 views and the five marts, check again
+and write the alert digest.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoflow.operators.flatten import city_records, flatten_with_spec, parse_documents
-from meteoflow.operators.merge import DAY_KEYS, STAGED_TYPERS, apply_batches_in_order
+from meteoflow.operators import quality as Q
+from meteoflow.operators.flatten import city_records, flatten_with_spec, is_usable, parse_documents
+from meteoflow.operators.merge import DAY_KEYS, DIMENSION_KEYS, newest_rows_per_key, upsert
 from meteoflow.operators.weather_specs import CURRENT_SPEC, FORECAST_SPEC, LOCATION_SPEC
-from meteoflow.session import scratch_path
-from meteoflow.sources.snapshots import latest_deliveries, snapshot_date_of
-
-log = logging.getLogger(__name__)
+from meteoflow.plans import marts as M
+from meteoflow.plans import reports as R
+from meteoflow.plans.views import l1_current, l1_forecast, l1_location
+from meteoflow.session import scratch_path, written
+from meteoflow.sources.snapshots import latest_deliveries, quarantine_documents, snapshot_date_of
+from meteoflow.sources.staged import write_staged
+from meteoflow.sources.warehouse import create_day_table, publish, publish_view, read_day_table, replace_day_partitions
 
 FORECAST_OUTPUT_HEAD = ["snapshot_date", "object_name", "location_id", "day_index"]
 CITY_OUTPUT_HEAD = ["snapshot_date", "object_name", "location_id"]
 
 
 def usable_deliveries(docs: DataFrame) -> DataFrame:
-    """One delivery per file, parsed, keeping JSON objects that have keys and no
-    ``api_error``; ``snapshot_date`` comes from the file name."""
-    latest = latest_deliveries(docs)
-    parsed = parse_documents(latest.withColumn("snapshot_date", snapshot_date_of(F.col("object_name"))))
-    return parsed.where(F.col("_is_object") & (F.size("_entries") > 0)
-                        & ~F.array_contains(F.map_keys("_entries"), F.lit("api_error")))
+    """The latest usable delivery of each file, parsed; ``snapshot_date`` comes from the file name."""
+    latest = latest_deliveries(docs, usable_first=True)
+    return (parse_documents(latest.withColumn("snapshot_date", snapshot_date_of(F.col("object_name"))))
+            .where(is_usable(F.col("_entries"))))
 
 
 def _records(usable: DataFrame) -> DataFrame:
     return city_records(usable, keep=["snapshot_date", "object_name"])
 
 
-def flatten_forecast_documents(usable: DataFrame, batch_id: str, load_dt: _dt.datetime, typed: bool = False) -> DataFrame:
-    """Staged forecast rows: one per city record and forecast day.  With ``typed`` the
-    rows come out in L0 column order plus ``snapshot_date`` (the staging columns are
-    already typed here, so no text round trip is needed)."""
-    rows = flatten_with_spec(_records(usable), FORECAST_SPEC, batch_id, load_dt,
-                             keep=["snapshot_date", "object_name"])
-    if typed:
-        return rows.select(*FORECAST_SPEC.column_names, "snapshot_date")
+def flatten_forecast_documents(usable: DataFrame, batch_id: str, load_dt: _dt.datetime) -> DataFrame:
+    """Staged forecast rows: one per city record and forecast day, already in the L0 types."""
+    rows = flatten_with_spec(_records(usable), FORECAST_SPEC, batch_id, load_dt, keep=["snapshot_date", "object_name"])
     return rows.select(*FORECAST_OUTPUT_HEAD, *[c for c in FORECAST_SPEC.column_names if c != "location_id"])
 
 
@@ -67,122 +63,101 @@ def snapshot_range(start: _dt.date, end: _dt.date | None = None) -> tuple[_dt.da
     return None if start > end else (start, end)
 
 
-def backfill_forecast(docs: DataFrame, l0_forecast: DataFrame, start: _dt.date, end: _dt.date | None,
-                      batch_id: str, load_dt: _dt.datetime) -> DataFrame:
-    """Reprocess every snapshot day in ``[start, end]`` as one job: one scan of the raw
-    documents, one flatten, newest snapshot per key, one keyed replacement of L0.
-    Equals loading the days one by one in date order, lineage aside."""
-    rng = snapshot_range(start, end)
-    if rng is None:
-        return l0_forecast
-    lo, hi = rng
-    in_range = docs.where(snapshot_date_of(F.col("object_name")).between(F.lit(lo), F.lit(hi)))
-    rows = flatten_forecast_documents(usable_deliveries(in_range), batch_id, load_dt, typed=True)
-    # The keyed replacement reads the flattened rows three times (newest day per key, the
-    # kept rows, the rows with a NULL key).  Writing them once to the shared scratch folder
-    # parses every document once, lets the per-key aggregate read only its three columns,
-    # and cuts the lineage back to the raw documents.
-    spark = docs.sparkSession
-    path = scratch_path(spark, "backfill-rows")
-    rows.write.mode("errorifexists").parquet(path)
-    return apply_batches_in_order(l0_forecast, spark.read.parquet(path), DAY_KEYS, "snapshot_date")
-
-
-def load_staged_batches(target: DataFrame, staged: DataFrame, table: str, load_dt: _dt.datetime,
-                        keys=DAY_KEYS) -> DataFrame:
-    """The L0 table after applying every staged snapshot day in ascending order; exact
-    repeats within a day (a day staged twice) count once."""
-    typed = STAGED_TYPERS[table](staged.dropDuplicates(), load_dt)
-    return apply_batches_in_order(target, typed, keys, "snapshot_date")
+FLATTENERS = {"forecast": flatten_forecast_documents, "current": flatten_current_documents,
+              "location": flatten_location_documents}
+
+
+def replace_in_table(stored: DataFrame, name: str, batch: DataFrame, keys=DAY_KEYS) -> DataFrame:
+    """Store the L0 table ``name`` and replace the batch's keys in it.
+
+    A table with a date is kept by day and only the touched days are rewritten; a dimension is
+    rewritten whole and published in one step.
+    """
+    spark, root = stored.sparkSession, scratch_path(stored.sparkSession, name)
+    if "date" not in keys:
+        return publish(upsert(stored, written(batch, "batch"), keys), name)
+    create_day_table(spark, f"{root}/table", stored)
+    replace_day_partitions(spark, f"{root}/table", batch, f"{root}/staging", keys)
+    return read_day_table(spark, f"{root}/table")
+
+
+def backfill(docs: DataFrame, stored: DataFrame, name: str, start: _dt.date, end: _dt.date | None,
+             batch_id: str, load_dt: _dt.datetime) -> DataFrame:
+    """Reprocess every snapshot day in ``[start, end]`` into the forecast, current or location
+    table as one job: one scan of the raw documents, the newest snapshot of each key, one keyed
+    replacement.  Equals loading the days one by one in date order, lineage aside."""
+    days = snapshot_range(start, end)
+    if days is None:
+        return stored
+    in_range = docs.where(snapshot_date_of(F.col("object_name")).between(*map(F.lit, days)))
+    rows = written(FLATTENERS[name](usable_deliveries(in_range), batch_id, load_dt), "backfill-rows")
+    keys = DIMENSION_KEYS if name == "location" else DAY_KEYS
+    return replace_in_table(stored, f"l0_{name}", newest_rows_per_key(rows, keys).select(*stored.columns), keys)
 
 
 @dataclass
 class DayResult:
-    staged: dict
-    l0_report: DataFrame
-    l1_report: DataFrame | None
-    marts: dict
-    mart_report: DataFrame | None
-    upcoming: DataFrame | None
-    digest: DataFrame | None
-    message: DataFrame | None
-    stopped_at: str | None
+    """What a daily run left: ``checks`` of every gate reached, the L0 tables, the marts, and
+    the digest's one row with its ``message``.  ``stopped_at`` names the gate that failed."""
+    checks: DataFrame
+    l0: dict
+    marts: dict = field(default_factory=dict)
+    message: DataFrame | None = None
+    stopped_at: str | None = None
 
 
 def run_day(spark: SparkSession, docs: DataFrame, l0: dict, marts: dict, exec_date: _dt.date,
-            as_of: _dt.datetime, batch_id: str, warehouse_root: str, gate_checks=None) -> DayResult:
-    """Take one snapshot day from raw documents to marts and alert reports.
-
-    ``l0`` holds the current L0 tables (``l0_forecast``, ``l0_current``, ``l0_location``)
-    and ``marts`` the stored marts (``mart_temperature_stats``, ``mart_weather_alerts``).
-    A failed gate stops the later layers; rows already loaded stay.
+            as_of: _dt.datetime, batch_id: str, root: str, gate_checks: list | None = None,
+            tolerated: float = 0.0) -> DayResult:
+    """Take one snapshot day from raw documents to marts and the alert digest.
+
+    ``l0`` holds the L0 tables (``l0_forecast``, ``l0_current``, ``l0_location``) and ``marts``
+    the stored marts by name, as far as there are any.  Rejected documents are written under
+    ``root``, as are the staged rows.  A failed gate stops the later layers; loaded rows stay.
+    ``gate_checks`` replaces the L0 checks; they may refer to the tables as they were before the
+    run as ``stored_l0_forecast`` and so on.  A check with at most the ``tolerated`` share of a
+    table's rows against it warns instead of failing.
     """
-    from meteoflow.operators import quality as Q
-    from meteoflow.plans import marts as M
-    from meteoflow.plans import reports as R
-    from meteoflow.plans import views as VW
-    from meteoflow.sources.staged import write_staged
-
     day_docs = docs.where(snapshot_date_of(F.col("object_name")) == F.lit(exec_date))
-    usable = usable_deliveries(day_docs).persist()
-    staged = {
-        "forecast": flatten_forecast_documents(usable, batch_id, as_of),
-        "current": flatten_current_documents(usable, batch_id, as_of),
-        "location": flatten_location_documents(usable, batch_id, as_of),
-    }
-    for name, df in staged.items():
-        write_staged(df, f"{warehouse_root}/stage/{name}")
-    staged = {name: spark.read.parquet(f"{warehouse_root}/stage/{name}")
-              .where(F.col("snapshot_date") == F.lit(exec_date)) for name in staged}
-    usable.unpersist()
-
-    def load(table: str, keys) -> DataFrame:
-        # Staged rows written by this library are already typed; only load_dt is restamped.
-        batch = (staged[table].drop("object_name", "day_index")
-                 .withColumn("load_dt", F.lit(as_of).cast("timestamp_ntz")))
-        out = apply_batches_in_order(l0[f"l0_{table}"], batch, keys, "snapshot_date")
-        path = f"{warehouse_root}/l0/{table}/v-{batch_id}"
-        out.write.mode("errorifexists").parquet(path)
-        return spark.read.parquet(path)
-
-    new_l0 = {
-        "l0_forecast": load("forecast", DAY_KEYS),
-        "l0_current": load("current", DAY_KEYS),
-        "l0_location": load("location", ("location_id",)),
-    }
-    l0_report = Q.run_suite(spark, new_l0, gate_checks or Q.l0_checks())
-    result = DayResult(staged, l0_report, None, {}, None, None, None, None, None)
-    if l0_report.where(F.col("status") != "pass").limit(1).count():
-        result.stopped_at = "l0"
-        return result
-    l1_report = Q.run_suite(spark, new_l0, Q.l1_checks())
-    result.l1_report = l1_report
-    if l1_report.where(F.col("status") != "pass").limit(1).count():
-        result.stopped_at = "l1"
-        return result
-    fc = VW.l1_forecast(new_l0["l0_forecast"], as_of)
-    cur = VW.l1_current(new_l0["l0_current"], as_of)
-    loc = VW.l1_location(new_l0["l0_location"], as_of)
-    stats = M.temperature_statistics(fc, as_of, marts.get("mart_temperature_stats"))
-    alerts = M.weather_alerts(fc, as_of, marts.get("mart_weather_alerts"))
-    built = {
-        "mart_temperature_stats": stats,
-        "mart_weather_alerts": alerts,
-        "mart_highest_temperature": M.highest_temperature(fc, as_of, marts.get("mart_highest_temperature")),
-        "mart_city_temperature_comparison": M.city_temperature_comparison(fc, cur, loc, as_of),
-    }
-    for name, df in built.items():
-        path = f"{warehouse_root}/marts/{name}/v-{batch_id}"
-        df.write.mode("errorifexists").parquet(path)
-        built[name] = spark.read.parquet(path)
-    result.marts = built
-    mart_report = Q.run_suite(spark, {"mart_temperature_stats": built["mart_temperature_stats"]}, Q.mart_checks())
-    result.mart_report = mart_report
-    if mart_report.where(F.col("status") != "pass").limit(1).count():
-        result.stopped_at = "marts"
+    quarantine_documents(day_docs, f"{root}/quarantine")
+    usable, loaded = usable_deliveries(day_docs), {}
+    for name, flatten in FLATTENERS.items():
+        write_staged(flatten(usable, batch_id, as_of), f"{root}/stage/{name}")
+        stored = l0[f"l0_{name}"]
+        staged = spark.read.parquet(f"{root}/stage/{name}").where(F.col("snapshot_date") == F.lit(exec_date))
+        loaded[f"l0_{name}"] = replace_in_table(stored, f"l0_{name}", staged.select(*stored.columns),
+                                                DIMENSION_KEYS if name == "location" else DAY_KEYS)
+    result = DayResult(Q.run_suite(spark, {}, []), loaded)
+
+    def passes(layer: str, tables: dict, checks: list) -> bool:
+        allowed = {t: int(tolerated * tables[t].count()) if tolerated else 0 for t in {c.table for c in checks}}
+        limit = F.element_at(F.create_map(*[F.lit(x) for pair in allowed.items() for x in pair]), F.col("table_name"))
+        report = written(Q.run_suite(spark, tables, checks).withColumn(
+            "status", F.when((F.col("status") == "fail") & (F.col("failures") <= limit), "warn").otherwise(F.col("status"))),
+            f"{layer}-checks")
+        result.checks = result.checks.unionByName(report)
+        if not report.where("status = 'fail'").isEmpty():
+            result.stopped_at = layer
+        return result.stopped_at is None
+
+    before = {f"stored_{name}": rows for name, rows in l0.items()}
+    if (not passes("l0", loaded | before, Q.l0_checks() if gate_checks is None else gate_checks)
+            or not passes("l1", loaded, Q.l1_checks())):
         return result
-    upcoming = R.upcoming_alerts(built["mart_weather_alerts"], exec_date)
-    result.upcoming = upcoming
-    result.digest = R.alert_digest_lines(upcoming)
-    result.message = R.alert_digest_message(spark, result.digest, exec_date, upcoming.count())
+    views = {name: view(loaded[f"l0_{name}"], as_of) for name, view in
+             (("forecast", l1_forecast), ("current", l1_current), ("location", l1_location))}
+    for name, view in views.items():
+        publish_view(view, f"l1_{name}")
+    forecast, current, location = views.values()
+    for name, rows in {
+        "mart_temperature_stats": M.temperature_statistics(forecast, as_of, marts.get("mart_temperature_stats")),
+        "mart_highest_temperature": M.highest_temperature(forecast, as_of, marts.get("mart_highest_temperature")),
+        "mart_temperature_comparison": M.temperature_comparison(current, forecast, as_of, marts.get("mart_temperature_comparison")),
+        "mart_weather_alerts": M.weather_alerts(forecast, as_of, marts.get("mart_weather_alerts")),
+        "mart_city_temperature_comparison": M.city_temperature_comparison(forecast, current, location, as_of),
+    }.items():
+        result.marts[name] = publish(rows, name)
+    if passes("marts", result.marts, Q.mart_checks()):
+        upcoming = R.upcoming_alerts(result.marts["mart_weather_alerts"], exec_date)
+        result.message = R.alert_digest_text(upcoming, exec_date)
     return result

@@ -2,8 +2,8 @@
 
 Incremental marts take ``existing`` (the stored table, or None for a full build).  The
 high-water mark is one aggregate collected to the driver, so the delta filter is a
-literal the scan can use; the delta is merged by key with
-:func:`meteoflow.operators.merge.merge_incremental`.
+literal the scan can use.  A delta dated after the mark shares no key with stored rows, so it
+is appended; only the hottest-day mart has to merge by key.
 """
 
 from __future__ import annotations
@@ -16,12 +16,10 @@ from pyspark.sql import functions as F
 from meteoflow.functions.scalars import (HEAT_MAX_TEMP_C, HIGH_WATER_FLOOR, STORM_PRECIP_MM, STORM_WIND_KPH,
                                          any_true, date_span, heat_flag, round_difference, storm_flag,
                                          three_way_compare)
-from meteoflow.operators.joins import join_small, salted_join
-from meteoflow.operators.merge import high_water_mark, merge_incremental
+from meteoflow.operators.joins import salted_join
+from meteoflow.operators.merge import append_newer, high_water_mark, merge_incremental
 
-STATISTICS_KEYS = ("location_id", "date_range_start", "date_range_end")
 HIGHEST_KEYS = ("location_id", "date")
-COMPARISON_KEYS = ("location_id", "forecast_date")
 ALERT_KEYS = ("location_id", "date")
 
 
@@ -67,7 +65,7 @@ def temperature_statistics(forecast: DataFrame, as_of: _dt.datetime, existing: D
     mark is the stored maximum ``date_range_end``; one mark serves every location."""
     mark = high_water_mark(existing, "date_range_end", HIGH_WATER_FLOOR)
     delta = temperature_statistics_build(forecast, as_of, mark)
-    return merge_incremental(existing, delta, STATISTICS_KEYS)
+    return append_newer(existing, delta)
 
 
 # ---------------------------------------------------------------- highest temperature
@@ -134,11 +132,10 @@ def temperature_comparison_build(current: DataFrame, forecast: DataFrame, as_of:
 def temperature_comparison(current: DataFrame, forecast: DataFrame, as_of: _dt.datetime,
                            existing: DataFrame | None = None, strict: bool = False) -> DataFrame:
     """Full build or incremental run: the mark is the stored maximum ``forecast_date`` and
-    cuts both inputs; the delta replaces rows by ``(location_id, forecast_date)`` and is
-    never de-duplicated."""
+    cuts both inputs.  The delta is never de-duplicated."""
     mark = high_water_mark(existing, "forecast_date", HIGH_WATER_FLOOR)
     delta = temperature_comparison_build(current, forecast, as_of, mark, strict)
-    return merge_incremental(existing, delta, COMPARISON_KEYS)
+    return append_newer(existing, delta)
 
 
 def same_day_comparison(current: DataFrame, forecast: DataFrame) -> DataFrame:
@@ -177,7 +174,7 @@ def weather_alerts(forecast: DataFrame, as_of: _dt.datetime, existing: DataFrame
     after the latest stored alert date; stale alerts at or before the mark stay."""
     mark = None if existing is None else high_water_mark(existing, "date", HIGH_WATER_FLOOR)
     delta = weather_alerts_build(forecast, as_of, mark, **thresholds)
-    return merge_incremental(existing, delta, ALERT_KEYS)
+    return append_newer(existing, delta)
 
 
 # ---------------------------------------------------------------- city comparison
@@ -189,11 +186,11 @@ def city_temperature_comparison(forecast: DataFrame, current: DataFrame, locatio
     listed twice counts twice) and are aggregated before the final left join, so the
     join sees one row per name on each side."""
     names = location.select("location_id", "name")
-    fc = (join_small(forecast.select("location_id", "maxtemp_c", "mintemp_c", "avgtemp_c"), names, "location_id")
+    fc = (forecast.select("location_id", "maxtemp_c", "mintemp_c", "avgtemp_c").join(names, "location_id")
           .groupBy("name")
           .agg(F.avg("maxtemp_c").alias("avg_max_temp_c"), F.avg("mintemp_c").alias("avg_min_temp_c"),
                F.avg("avgtemp_c").alias("avg_forecast_temp_c")))
-    cur = (join_small(current.select("location_id", "temp_c"), names, "location_id")
+    cur = (current.select("location_id", "temp_c").join(names, "location_id")
            .groupBy("name").agg(F.avg("temp_c").alias("avg_current_temp_c")))
     return fc.join(cur, "name", "left").select(
         "name", "avg_current_temp_c", "avg_max_temp_c", "avg_min_temp_c", "avg_forecast_temp_c",

@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: wall-clock timestamps are interpreted in UTC,
 # ANSI mode makes plain casts fail loudly, and AQE re-plans joins and splits skew at runtime.
@@ -54,14 +54,6 @@ def run_clock(as_of: _dt.datetime | str | None = None) -> _dt.datetime:
     return as_of
 
 
-def as_date(value: _dt.date | str) -> _dt.date:
-    if isinstance(value, _dt.datetime):
-        return value.date()
-    if isinstance(value, _dt.date):
-        return value
-    return _dt.date.fromisoformat(value)
-
-
 def new_batch_id() -> str:
     """A version-4 UUID made once on the driver and shared by every row of a run."""
     return str(uuid.uuid4())
@@ -88,3 +80,14 @@ def scratch_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, never reused folder under the scratch root."""
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to the scratch folder and read back.
+
+    It is computed once however often it is used, a lost executor doesn't recompute it, and
+    Spark knows its size in bytes when it chooses between a broadcast and a shuffle join.
+    """
+    spark, path = df.sparkSession, scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -8,15 +8,20 @@ and a folder of files are interchangeable inputs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meteoflow.functions.jsonvalue import is_nonempty_object
-from meteoflow.operators.flatten import API_ERROR_KEY, parse_documents
-from meteoflow.operators.joins import BROADCAST_MAX_ROWS
+from meteoflow.operators.flatten import API_ERROR_KEY, entries_of, is_usable, parse_documents
+from meteoflow.session import written
 
 SNAPSHOT_DAY_IN_NAME = r"weather_data_([0-9]{4}-[0-9]{2}-[0-9]{2})"
 
+QUARANTINE_DDL = ("doc_id bigint, object_name string, snapshot_date date, received_at timestamp_ntz, reason string, "
+                  "body string")
+
 # Document labels, in the order the rules are tried.
 STATUS_MISSING = "missing"
 STATUS_MALFORMED = "malformed"
@@ -45,24 +50,20 @@ def read_snapshot_files(spark: SparkSession, paths: str | list[str]) -> DataFram
     )
 
 
-def latest_deliveries(docs: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def latest_deliveries(docs: DataFrame, usable_first: bool = False) -> DataFrame:
     """One delivery per ``object_name``: the latest ``received_at``, then the larger ``doc_id``.
+    With ``usable_first`` an unusable delivery counts only if the file has no usable one.
 
-    Only the superseded deliveries are computed, from the narrow columns (the bodies are
-    not read for it), and removed with an anti-join.  Re-deliveries are rare, so that list
-    is small; it is broadcast only after a count proves it, else the anti-join shuffles.
+    Only files delivered again are looked at closely.  They are few, and the list of the
+    deliveries to leave out is written first, so Spark can broadcast it by its real size.
     """
-    narrow = docs.select("doc_id", "object_name", "received_at")
-    repeated = (narrow.groupBy("object_name")
-                .agg(F.count(F.lit(1)).alias("_n"),
-                     F.max_by("doc_id", F.struct("received_at", "doc_id")).alias("_keep"))
-                .where(F.col("_n") > 1))
-    superseded = (narrow.join(repeated, "object_name", "inner")
-                  .where(F.col("doc_id") != F.col("_keep"))
-                  .select("doc_id"))
-    if superseded.count() <= max_broadcast_rows:
-        superseded = F.broadcast(superseded)
-    return docs.join(superseded, "doc_id", "left_anti")
+    again = written(docs.groupBy("object_name").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("object_name"),
+                    "repeated-files")
+    usable = is_usable(entries_of(F.col("body"), "string")) if usable_first else F.lit(True)
+    judged = docs.join(again, "object_name", "left_semi").select("doc_id", "object_name", "received_at", usable.alias("usable"))
+    best_first = Window.partitionBy("object_name").orderBy(F.desc("usable"), F.desc("received_at"), F.desc("doc_id"))
+    superseded = judged.withColumn("kept", F.first("doc_id").over(best_first)).where("doc_id != kept").select("doc_id")
+    return docs.join(written(superseded, "superseded"), "doc_id", "left_anti")
 
 
 def read_snapshot_documents(docs: DataFrame) -> DataFrame:
@@ -73,11 +74,12 @@ def read_snapshot_documents(docs: DataFrame) -> DataFrame:
                          F.col("received_at").cast("timestamp_ntz").alias("received_at"), "body")
 
 
-def triage_documents(docs: DataFrame) -> DataFrame:
+def triage_documents(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Label every delivery: missing, malformed, empty, api_error, bad_record or ok.
 
     ``city_count`` is the number of top-level keys (NULL when missing or malformed) and
-    ``is_late`` says the file arrived after the end of the day after its snapshot day.
+    ``is_late`` says the file arrived after the end of the day after its snapshot day.  ``keep`` names
+    further columns to carry along.
     """
     parsed = parse_documents(docs)
     has_bad_value = F.exists(F.map_values("_entries"), lambda v: ~is_nonempty_object(v))
@@ -93,21 +95,24 @@ def triage_documents(docs: DataFrame) -> DataFrame:
         "doc_id", "object_name", snapshot_date.alias("snapshot_date"), status.alias("status"),
         F.when(F.col("_is_object"), F.size("_entries")).cast("int").alias("city_count"),
         (F.col("received_at").cast("timestamp_ntz") >= late_after).alias("is_late"),
+        *keep,
     )
 
 
-def quarantine_documents(docs: DataFrame, triage: DataFrame, path: str, fail_on_bad: bool = False) -> int:
-    """Write every non-ok document with its status under ``path``; optionally fail the run.
+def quarantine_documents(docs: DataFrame, path: str, fail_on_bad: bool = False) -> DataFrame:
+    """Write every document that isn't ok under ``path``, unchanged and with the reason; return what was written.
 
-    Returns the number of set-aside documents.
+    ``path`` has a folder for each snapshot day.  Running a day again replaces its folder, so
+    each document is there once.  With ``fail_on_bad`` any such document then fails the run.
     """
-    bad = (docs.join(triage.select("doc_id", "status"), "doc_id", "inner")
-           .where(F.col("status") != STATUS_OK))
-    bad.write.mode("append").partitionBy("status").parquet(path)
-    n_bad = triage.where(F.col("status") != STATUS_OK).count()
-    if fail_on_bad and n_bad:
-        raise ValueError(f"{n_bad} raw documents are not usable; see {path}")
-    return n_bad
+    reasons = triage_documents(docs, keep=["received_at", "body"]).where(F.col("status") != STATUS_OK)
+    (reasons.select("doc_id", "object_name", "snapshot_date", "received_at", F.col("status").alias("reason"), "body")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date").parquet(path))
+    aside = (docs.sparkSession.read.schema(QUARANTINE_DDL).parquet(path)
+             .select("doc_id", "object_name", "snapshot_date", "received_at", "reason", "body"))
+    if fail_on_bad and not aside.isEmpty():
+        raise ValueError(f"some raw documents are not usable; see {path}")
+    return aside
 
 
 def city_snapshot_documents(current_rows: DataFrame) -> DataFrame:
@@ -118,7 +123,6 @@ def city_snapshot_documents(current_rows: DataFrame) -> DataFrame:
     ``{current: {last_updated, temp_c, temp_f, is_day, condition: {text, code}}}``.
     """
     rows = current_rows.where(F.col("date").isNotNull())
-    from pyspark.sql import Window
     w = Window.partitionBy("location_id", "date").orderBy("last_updated", "temp_c", "condition_text")
     record = F.struct(F.struct(
         F.date_format("last_updated", "yyyy-MM-dd HH:mm").alias("last_updated"),
@@ -136,8 +140,13 @@ def city_snapshot_documents(current_rows: DataFrame) -> DataFrame:
                        F.to_json("_m", {"ignoreNullFields": "false"}).alias("body"))
 
 
-def write_snapshot_files(documents: DataFrame, root: str) -> None:
-    """One text file per document under a folder per snapshot day."""
-    (documents.select("snapshot_date", "body")
-     .repartition("snapshot_date", "body")
-     .write.mode("overwrite").partitionBy("snapshot_date").text(root))
+def write_snapshot_files(documents: DataFrame, root: str) -> DataFrame:
+    """Write each document of :func:`city_snapshot_documents` as one file and read the files back.
+
+    The files are ``<root>/file=weather_data_<day>_<copy>.json/part-*``: Spark names the file
+    itself, so the document's name is that of its folder.  ``object_name`` is the whole path.
+    """
+    name = F.format_string("weather_data_%s_%s.json", F.col("snapshot_date").cast("string"), F.col("copy_index").cast("string"))
+    (documents.select(name.alias("file"), "body").repartition("file")
+     .write.mode("errorifexists").partitionBy("file").text(root))
+    return read_snapshot_files(documents.sparkSession, root)

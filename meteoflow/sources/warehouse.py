@@ -1,20 +1,21 @@
-"""Warehouse tables on plain Parquet folders: creation from a spec, schema evolution,
-keyed day-partition replacement with a commit log, and atomic publishing.
-
-Parquet has no MERGE, so a keyed replacement rewrites the touched ``date`` partitions:
-their surviving rows plus the batch rows are staged in a fresh folder first and then
-written over exactly those partitions with dynamic partition overwrite.  Untouched
-partitions are never rewritten.  A failed run leaves at worst a partially written day,
-which the next run rewrites whole.
+"""Warehouse tables on plain Parquet folders: creation, schema evolution, keyed replacement
+of whole days with a commit log, and atomic publishing.
+
+A table kept by day is a folder with one partition per ``date`` and its schema in
+``_schema.json``, so columns added by a later batch stay although older files lack them.
+
+Parquet has no MERGE, so a keyed replacement rewrites the days that a batch touches.  Their
+new content is written to a fresh folder first and then put over exactly those partitions.
+With a commit log, the fresh folder is noted before the table is changed: a run that stops
+in the middle is finished from that folder and never merges the same batch twice.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import json
-
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ from pyspark.sql import types as T
 
 from meteoflow.operators.merge import DAY_KEYS, upsert
 from meteoflow.operators.spec import TableSpec
+from meteoflow.session import scratch_path, written
+
+SCHEMA_FILE = "_schema.json"
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -35,15 +39,69 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def create_table_from_spec(spark: SparkSession, path: str, spec: TableSpec, partition_col: str | None = None) -> None:
-    """Create an empty table with the spec's columns and types, in spec order, if absent."""
-    if path_exists(spark, path):
+def _read_json(spark: SparkSession, path: str):
+    """The content of a small JSON file, or None if there is none."""
+    fs, hpath = _hadoop_fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    try:
+        return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def _write_json(spark: SparkSession, path: str, content) -> None:
+    """Write a small JSON file under a temporary name, then rename it."""
+    folder, name = path.rsplit("/", 1)
+    fs, target = _hadoop_fs(spark, path)
+    part = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_part-{uuid.uuid4().hex}")
+    out = fs.create(part, True)
+    out.write(bytearray(json.dumps(content, default=str).encode("utf-8")))
+    out.close()
+    if not fs.rename(part, target):
+        raise OSError(f"could not write {name} in {folder}")
+
+
+def _keep_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Note the table's schema; each version is a file of its own and the highest counts."""
+    version = len(_schema_versions(spark, path)) + 1
+    _write_json(spark, f"{path}/{SCHEMA_FILE}.{version:06d}", json.loads(schema.json()))
+
+
+def _schema_versions(spark: SparkSession, path: str) -> list[str]:
+    fs, hpath = _hadoop_fs(spark, path)
+    names = [st.getPath().getName() for st in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return sorted(n for n in names if n.startswith(SCHEMA_FILE))
+
+
+def day_table_schema(spark: SparkSession, path: str) -> T.StructType:
+    return T.StructType.fromJson(_read_json(spark, f"{path}/{_schema_versions(spark, path)[-1]}"))
+
+
+def read_day_table(spark: SparkSession, path: str) -> DataFrame:
+    """A table kept by day, with the schema noted beside its files."""
+    schema = day_table_schema(spark, path)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def create_day_table(spark: SparkSession, path: str, rows: DataFrame, partition_col: str = "date") -> None:
+    """Store ``rows`` as a table kept by day, unless there is one at ``path``."""
+    if _schema_versions(spark, path):
         return
-    empty = spark.createDataFrame([], spec.schema_ddl())
-    writer = empty.write.mode("errorifexists")
-    if partition_col:
-        writer = writer.partitionBy(partition_col)
-    writer.parquet(path)
+    _write_days(rows, path, partition_col)
+    _keep_schema(spark, path, rows.schema)
+
+
+def _write_days(rows: DataFrame, path: str, partition_col: str) -> None:
+    # Rebalancing gives a day few files and splits a day that is too large for one task.
+    (rows.hint("rebalance", F.col(partition_col)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
+
+
+def create_table_from_spec(spark: SparkSession, path: str, spec: TableSpec, partition_col: str = "date") -> None:
+    """Create an empty table kept by day with the spec's columns and types, if absent."""
+    create_day_table(spark, path, spark.createDataFrame([], spec.schema_ddl()), partition_col)
 
 
 def evolve_schema(target: T.StructType, batch: T.StructType) -> T.StructType:
@@ -66,74 +124,76 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
         for f in schema.fields])
 
 
-def read_commit_log(spark: SparkSession, log_path: str) -> set[str]:
-    """Committed batch labels recorded under ``log_path`` (one marker file per batch)."""
-    if not path_exists(spark, log_path):
-        return set()
-    fs, hpath = _hadoop_fs(spark, log_path)
-    return {st.getPath().getName().removesuffix(".json") for st in fs.listStatus(hpath)
-            if st.getPath().getName().endswith(".json")}
+def stage_days(spark: SparkSession, table_path: str, batch: DataFrame, staging_root: str,
+               merge: Callable[[DataFrame, DataFrame], DataFrame], partition_col: str = "date") -> str:
+    """Write the new content of every day that ``batch`` touches to a fresh folder.
 
+    Only those days are read (the NULL day too if the batch has such rows).  ``merge`` takes
+    the stored rows of these days and the batch.  The list of days that reaches the driver
+    is bounded by the calendar.  Columns that only the batch has are added to the table.
+    """
+    batch = written(batch, "batch")
+    target = read_day_table(spark, table_path)
+    schema = evolve_schema(target.schema, batch.schema)
+    if len(schema) > len(target.schema):
+        _keep_schema(spark, table_path, schema)
+    days = [r[0] for r in batch.select(partition_col).distinct().collect()]
+    touched = F.col(partition_col).isin([d for d in days if d is not None])
+    if None in days:
+        touched = touched | F.col(partition_col).isNull()
+    merged = merge(conform(target.where(touched), schema), conform(batch, schema))
+    staged = f"{staging_root}/days-{uuid.uuid4().hex[:12]}"
+    _write_days(merged.select(*schema.fieldNames()), staged, partition_col)
+    return staged
 
-def record_commit(spark: SparkSession, log_path: str, label: str, info: dict) -> None:
-    """Durably record a committed batch: write a marker under a temporary name, then rename."""
-    fs, _ = _hadoop_fs(spark, log_path)
-    jvm = spark.sparkContext._jvm
-    fs.mkdirs(jvm.org.apache.hadoop.fs.Path(log_path))
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{log_path}/_tmp-{uuid.uuid4().hex}")
-    out = fs.create(tmp, True)
-    out.write(bytearray(json.dumps(info, default=str).encode("utf-8")))
-    out.close()
-    fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(f"{log_path}/{label}.json"))
+
+def put_days(spark: SparkSession, table_path: str, staged: str, partition_col: str = "date") -> None:
+    """Put staged days over the table's.  Doing it again gives the same table."""
+    schema = day_table_schema(spark, table_path)
+    _write_days(spark.read.schema(schema).parquet(staged), table_path, partition_col)
 
 
 def replace_day_partitions(spark: SparkSession, table_path: str, batch: DataFrame, staging_root: str,
-                           keys: Sequence[str] = DAY_KEYS, partition_col: str = "date") -> list:
-    """Keyed delete-and-insert of ``batch`` into a table partitioned by ``partition_col``.
+                           keys: Sequence[str] = DAY_KEYS, partition_col: str = "date") -> None:
+    """Keyed delete-and-insert of ``batch`` that rewrites only the days it touches."""
+    put_days(spark, table_path, stage_days(spark, table_path, batch, staging_root,
+                                           lambda old, new: upsert(old, new, keys), partition_col), partition_col)
+
 
-    Only partitions holding a batch row are read and rewritten (the NULL partition too when
-    the batch has NULL dates, since those rows are always appended).  Returns the list of
-    touched partition values, which is bounded by the calendar, not by the data.
+def apply_once(spark: SparkSession, table_path: str, log_path: str, label: str, stage: Callable[[], str]) -> bool:
+    """Apply one labelled batch exactly once, whatever run stopped where.
+
+    ``stage`` writes the touched days and returns their folder, which is noted before the
+    table changes.  A later run puts the noted folder over the table again instead of merging
+    the batch into a table that may hold part of it.  Returns False for a committed batch.
     """
-    target = spark.read.parquet(table_path)
-    schema = evolve_schema(target.schema, batch.schema)
-    batch = conform(batch, schema)
-    target = conform(target, schema)
-    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
-    dated = [d for d in touched if d is not None]
-    in_touched = F.col(partition_col).isin(dated) if dated else F.lit(False)
-    if None in touched:
-        in_touched = in_touched | F.col(partition_col).isNull()
-    merged = upsert(target.where(in_touched), batch, keys)
-    staged_path = f"{staging_root}/stage-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("errorifexists").partitionBy(partition_col).parquet(staged_path)
-    (spark.read.parquet(staged_path).select(*schema.fieldNames())
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(table_path))
-    return touched
+    if path_exists(spark, f"{log_path}/{label}.done"):
+        return False
+    noted = _read_json(spark, f"{log_path}/{label}.staged")
+    if noted is None:
+        noted = {"folder": stage()}
+        _write_json(spark, f"{log_path}/{label}.staged", noted)
+    put_days(spark, table_path, noted["folder"])
+    _write_json(spark, f"{log_path}/{label}.done", noted)
+    return True
 
 
 def load_batches(spark: SparkSession, table_path: str, staged: DataFrame, typer, load_dt: _dt.datetime,
                  staging_root: str, log_path: str, keys: Sequence[str] = DAY_KEYS,
                  order_col: str = "snapshot_date", stop_after=None) -> list[str]:
-    """Apply staged batches one snapshot day at a time, in ascending order, with a commit
-    log: a committed day is never replayed, so a restarted load continues where it stopped.
+    """Apply staged batches one snapshot day at a time, in ascending order.  A committed day
+    is never replayed, so a restarted load continues where it stopped.
 
-    ``stop_after`` ends the run after committing that day (used to exercise a restart).
-    Returns the days applied by this run.
+    ``stop_after`` ends the run after committing that day.  Returns the days applied.
     """
-    committed = read_commit_log(spark, log_path)
-    days = sorted(str(r[0]) for r in staged.select(order_col).distinct().collect())
     applied = []
-    for day in days:
-        if day in committed:
-            continue
-        batch = typer(staged.where(F.col(order_col).cast("string") == day).dropDuplicates(), load_dt,
-                      keep_snapshot=False)
-        replace_day_partitions(spark, table_path, batch, staging_root, keys)
-        record_commit(spark, log_path, day, {"day": day, "load_dt": load_dt})
-        applied.append(day)
-        if stop_after is not None and day == str(stop_after):
+    for day in sorted(str(r[0]) for r in staged.select(order_col).distinct().collect()):
+        rows = staged.where(F.col(order_col).cast("string") == day).dropDuplicates()
+        if apply_once(spark, table_path, log_path, day, lambda: stage_days(
+                spark, table_path, typer(rows, load_dt, keep_snapshot=False), staging_root,
+                lambda old, new: upsert(old, new, keys))):
+            applied.append(day)
+        if day == str(stop_after):
             break
     return applied
 
@@ -154,8 +214,14 @@ def publish_table(spark: SparkSession, df: DataFrame, name: str, root: str) -> s
     return version
 
 
+def publish(df: DataFrame, name: str) -> DataFrame:
+    """Publish ``df`` under ``name`` and a suffix of the run, and read the table."""
+    root = scratch_path(df.sparkSession, "published")
+    table = f"{name}_{root.rsplit('-', 1)[-1]}"
+    publish_table(df.sparkSession, df, table, root)
+    return df.sparkSession.table(table)
+
+
 def publish_view(df: DataFrame, name: str) -> None:
     """Publish a model as a named (session) view that other models read by name."""
     df.createOrReplaceTempView(name)
-
-

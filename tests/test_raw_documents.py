@@ -223,11 +223,10 @@ def test_backfill_equals_day_by_day_loads(spark, sf_small):
     from meteoflow.jobs.common import documents
     from pyspark.sql import functions as F
     target = spark.read.parquet(f"{sf_small}/l0_forecast.parquet")
-    rows = flatten_forecast_documents(usable_deliveries(documents(spark, sf_small)), "b", dt.datetime(2025, 7, 1),
-                                      typed=True)
+    rows = flatten_forecast_documents(usable_deliveries(documents(spark, sf_small)), "b", dt.datetime(2025, 7, 1))
     days = sorted(r[0] for r in rows.select("snapshot_date").distinct().collect())
     for day in days:
-        target = upsert(target, rows.where(F.col("snapshot_date") == day).drop("snapshot_date"))
+        target = upsert(target, rows.where(F.col("snapshot_date") == day).select(*target.columns))
     cols = ["location_id", "date", "maxtemp_c", "mintemp_c", "avgtemp_c", "condition_text"]
     back = loads.backfill_snapshot_range(spark, sf_small)
     assert sorted(map(tuple, back.select(cols).collect()), key=key) == \
