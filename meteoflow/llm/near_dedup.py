@@ -19,6 +19,8 @@ from meteoflow.llm.workers import kept
 
 #: Words in a run, sketches of a text, and runs in a sketch.
 RUN, SKETCHES, MINIMA = 5, 16, 3
+#: Texts of a block; two blocks of a bucket are compared by one task.
+BLOCK = 64
 SEEDS = mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64))[:, None]
 
 
@@ -128,18 +130,75 @@ def aligned(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
             .mapInArrow(run, "doc_id long, hub long, alike boolean"))
 
 
+def missing_links(words: list[np.ndarray], parts: np.ndarray, sides: np.ndarray, earlier: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+    """Pairs of places whose texts are alike, as many as it takes to join all parts that such pairs join.
+
+    Texts are compared if their ``sides`` differ or are both 2, unless they share one of the
+    ``earlier`` sketches.  How often the words occur, counted in 256 bins, bounds the edits from
+    below, so only texts within the limit by these counts are aligned, the closest first.
+    """
+    links, parts, lengths = [], parts.copy(), np.array([len(x) for x in words])
+    bags = np.stack([np.bincount(x & 255, minlength=256) for x in words]).astype(np.int32)
+    for i in range(len(words) - 1):
+        rest = slice(i + 1, None)
+        limits = ((1 - similarity) * np.maximum(lengths[rest], lengths[i]) + 1e-9).astype(int)
+        wanted = (parts[rest] != parts[i]) & ((sides[rest] != sides[i]) | (sides[i] == 2)) & (abs(lengths[rest] - lengths[i]) <= limits)
+        at = np.flatnonzero(wanted)
+        at = at[~(earlier[rest][at] == earlier[i]).any(axis=1)]
+        more = bags[rest][at] - bags[i]
+        edits = np.maximum(np.maximum(more, 0).sum(axis=1), np.maximum(-more, 0).sum(axis=1))
+        close = edits <= limits[at]
+        for j in at[close][np.argsort(edits[close], kind="stable")] + i + 1:
+            if parts[j] != parts[i] and alike(words[i], words[j], similarity):
+                links.append((i, int(j)))
+                parts[parts == parts[j]] = parts[i]
+    return links
+
+
+def links_within_buckets(members: DataFrame, tied: DataFrame, texts: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
+    """``a, b``: links between texts of a bucket that ``tied`` leaves in different groups.
+
+    The texts of the bucket's largest group and the others are dealt into blocks.  Each block of
+    others meets every block, so a large group with few others takes few rows, and no task
+    gets a whole bucket.
+    """
+    parts = members.join(tied.select(F.col("a").alias("doc_id"), F.col("b").alias("least")), "doc_id", "left").select(
+        "bucket", "doc_id", "last", F.coalesce("least", "doc_id").alias("part"))
+    buckets = (parts.groupBy("bucket", "part").agg(F.count("*").alias("n"))
+               .groupBy("bucket").agg(F.max(F.struct("n", "part")).alias("most"), F.sum("n").alias("n")).where("n > most.n")
+               .selectExpr("bucket", "most.part AS largest", f"int(ceil(most.n / {BLOCK})) AS blocks", f"int(ceil((n - most.n) / {BLOCK})) AS others"))
+    cells = (parts.join(buckets, "bucket")
+             .withColumn("block", F.expr("int(pmod(xxhash64(doc_id), IF(part = largest, blocks, others)))"))
+             .withColumn("cell", F.explode(F.expr("""
+                 CASE WHEN part = largest THEN transform(sequence(0, others - 1), x -> struct(x AS row, -1 - block AS column, 0 AS side))
+                 ELSE concat(transform(sequence(0, blocks - 1), x -> struct(block AS row, -1 - x AS column, IF(x = 0, 2, 1) AS side)),
+                             transform(filter(sequence(0, others - 1), x -> x != block),
+                                       x -> struct(least(x, block) AS row, greatest(x, block) AS column, IF(x < block, 0, 1) AS side))) END""")))
+             .select(F.struct("bucket", "cell.row", "cell.column").alias("cell"), "cell.side", "doc_id", "part", "last"))
+
+    def run(cell: pa.Table) -> pa.Table:
+        ids, parts, sides = (cell.column(x).to_numpy() for x in ("doc_id", "part", "side"))
+        earlier = np.array(cell.column("earlier").to_pylist(), np.int64).reshape(len(ids), -1)
+        found = missing_links([np.frombuffer(x.as_py(), "<u4") for x in cell.column("words")], parts, sides, earlier, similarity)
+        return pa.table({"a": pa.array([ids[i] for i, _ in found], pa.int64()), "b": pa.array([ids[j] for _, j in found], pa.int64())})
+
+    known = texts.select("doc_id", "sketches").dropDuplicates(["doc_id"]).join(words, "doc_id")
+    return (cells.join(known, "doc_id")
+            .select("cell", "side", "doc_id", "part", F.expr("slice(sketches, 1, last)").alias("earlier"), "words")
+            .groupBy("cell").applyInArrow(run, "a long, b long"))
+
+
 def near_duplicate_groups(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """One row for each document: ``doc_id, group_id``, the smallest doc_id of its group.
 
-    Documents are grouped when their texts are equal, or linked by pairs whose words align
-    with at most ``1 - similarity`` edits.  A null text counts as empty, and all empty texts
-    are equal.  Rows without a doc_id are left out; rows that repeat one are one document.
+    Documents are grouped when their texts are equal, or linked by pairs that share a sketch and
+    whose words align with at most ``1 - similarity`` edits.  A null text counts as empty, and all
+    empty texts are equal.  Rows without a doc_id are left out; rows that repeat one are one document.
 
     Equal texts are first reduced to one.  In each bucket of texts that share a sketch, all
-    are aligned with the one of the smallest id, the hub, so a group of any size gives one
-    pair for each member.  Texts unlike their hub, as where a common passage filled the
-    sketch, go on to narrower buckets of those that also share one of the next three sketches,
-    until none is left.
+    are aligned with the one of the smallest id, the hub, which links most of a group with one
+    pair for each member.  Where a bucket's texts are then still in several groups, its
+    texts of different groups are compared with each other too, so every pair is settled.
     """
     spark = documents.sparkSession
     folder = new_folder(spark, "near-duplicates")
@@ -147,31 +206,18 @@ def near_duplicate_groups(documents: DataFrame, similarity: float = 0.8) -> Data
     firsts = all_texts.groupBy("digest").agg(F.min(F.struct("doc_id", "sketches")).alias("one"))
     rows = firsts.select("one.doc_id", F.posexplode("one.sketches").alias("last", "value")).select(
         "doc_id", "last", F.xxhash64("last", "value").alias("bucket"))
-    words, links, step = None, [], 0
-    while True:
-        hubs = rows.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("other")).where("other > hub")
-        members = written(rows.join(hubs.drop("other"), "bucket").where("doc_id != hub"), f"{folder}/members-{step}")
-        if members.isEmpty():
-            break
-        pairs = members.select("doc_id", "hub").distinct()
-        if words is None:
-            wanted = pairs.select(F.explode(F.array("doc_id", "hub")).alias("doc_id")).distinct()
-            words = written(word_arrays(documents.join(wanted, "doc_id").dropDuplicates(["doc_id"])), f"{folder}/words")
-        tested = written(aligned(pairs, words, similarity), f"{folder}/pairs-{step}")
-        links.append(tested.where("alike").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
-        unlike = members.join(tested.where("NOT alike"), ["doc_id", "hub"]).select("doc_id", "bucket", F.col("last").alias("before"))
-        rows = (unlike.join(all_texts.select("doc_id", "sketches").dropDuplicates(["doc_id"]), "doc_id")
-                .selectExpr("doc_id", "bucket", "before", "posexplode(slice(sketches, before + 2, 3)) AS (next, value)")
-                .select("doc_id", F.expr("before + 1 + next").alias("last"), F.xxhash64("bucket", "value").alias("bucket")))
-        step += 1
+    hubs = rows.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("other")).where("other > hub")
+    members = written(rows.join(hubs.drop("other"), "bucket").where("doc_id != hub"), f"{folder}/members")
     groups = firsts.select("digest", F.col("one.doc_id").alias("first"))
-    if links:
-        every = links[0]
-        for more in links[1:]:
-            every = every.union(more)
-        tied = components(every).select(F.col("a").alias("first"), F.col("b").alias("least"))
-        groups = groups.join(tied, "first", "left").select("digest", F.coalesce("least", "first").alias("group_id"))
-    else:
+    if members.isEmpty():
         groups = groups.withColumnRenamed("first", "group_id")
+    else:
+        pairs = members.select("doc_id", "hub").distinct()
+        wanted = pairs.select(F.explode(F.array("doc_id", "hub")).alias("doc_id")).distinct()
+        words = written(word_arrays(documents.join(wanted, "doc_id").dropDuplicates(["doc_id"])), f"{folder}/words")
+        tied = components(aligned(pairs, words, similarity).where("alike").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
+        tied = components(tied.union(links_within_buckets(members, tied, all_texts, words, similarity)))
+        tied = tied.select(F.col("a").alias("first"), F.col("b").alias("least"))
+        groups = groups.join(tied, "first", "left").select("digest", F.coalesce("least", "first").alias("group_id"))
     # dealt anew, so that the join can split the partition of a text with many copies
     return all_texts.join(groups.hint("rebalance"), "digest").select("doc_id", "group_id").distinct()

@@ -96,6 +96,30 @@ def test_near_duplicates(small_table):
     assert groups == {i: (i // 100 * 100 if i < 9000 else 9000 if i < 9002 else 9002) for i, _ in rows}
 
 
+def test_near_duplicates_with_a_common_passage(small_table, monkeypatch):
+    """Texts that share any sketch and are alike end in one group, however many unlike texts share it."""
+    monkeypatch.setattr(near_dedup, "BLOCK", 8)
+    rng, texts = random.Random(7), []
+    passage = prose(rng, 100).split()
+    for _ in range(40):
+        own = prose(rng, 50).split()
+        for _ in range(3):
+            text = own + passage
+            for at in rng.sample(range(150), 14):
+                text[at] = f"new{rng.random()}"
+            texts.append(" ".join(text))
+    rng.shuffle(texts)
+    words = [near_dedup.words_of(t, near_dedup.WordCodes(near_dedup.PUNCTUATION, typed=False)) for t in texts]
+    sketches, group = [near_dedup.order_sketches(w) for w in words], list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if group[i] != group[j] and (sketches[i] == sketches[j]).any() and near_dedup.alike(words[i], words[j], 0.8):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    found = near_dedup.near_duplicate_groups(small_table(list(enumerate(texts)), "doc_id long, text string"))
+    assert dict(map(tuple, found.collect())) == dict(enumerate(group))
+
+
 def test_edit_distance():
     rng = random.Random(6)
     for _ in range(3000):
