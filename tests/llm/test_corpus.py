@@ -120,6 +120,15 @@ def test_near_duplicates_with_a_common_passage(small_table, monkeypatch):
     assert dict(map(tuple, found.collect())) == dict(enumerate(group))
 
 
+def test_near_duplicates_unlike_the_smallest_ids(small_table):
+    """A text that is like one member of a group joins it, though it is unlike all members of smaller ids."""
+    base = [f"word{i}" for i in range(200)]
+    changed = lambda start, n: " ".join(base[:start] + [f"new{i}" for i in range(start, start + n)] + base[start + n:])
+    rows = [(i, changed(11 * i, 11)) for i in range(15)] + [(50, " ".join(base)), (60, changed(170, 30))]
+    groups = near_dedup.near_duplicate_groups(small_table(rows, "doc_id long, text string"))
+    assert dict(map(tuple, groups.collect())) == {i: 0 for i, _ in rows}
+
+
 def test_edit_distance():
     rng = random.Random(6)
     for _ in range(3000):
