@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+from corpus_pipeline import keep_one_of_each_group
 from meteoflow.llm import decontaminate, kd_search, line_dedup, near_dedup, pii, quality, warc
 from meteoflow.llm.components import components
 
@@ -129,6 +130,13 @@ def test_near_duplicates_unlike_the_smallest_ids(small_table):
     assert dict(map(tuple, groups.collect())) == {i: 0 for i, _ in rows}
 
 
+def test_one_row_of_each_group_stays(spark, small_table):
+    text = "one two three four five six seven"
+    rows = [(1, text), (1, text), (1, text), (2, text), (3, "another text"), (None, text), (None, "x")]
+    kept = keep_one_of_each_group(spark, small_table(rows, "doc_id long, text string"), "")
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, text), (0, "x"), (1, text), (3, "another text")]
+
+
 def test_edit_distance():
     rng = random.Random(6)
     for _ in range(3000):
