@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoflow.llm import (decontaminate, kd_search, line_dedup, near_dedup, pii, quality, sentencepiece_codec, token_counts,
-                           token_files, warc)
+from meteoflow.llm import (decontaminate, forest_search, kd_search, line_dedup, near_dedup, phrases, pii, quality, sentencepiece_codec,
+                           token_counts, token_files, warc)
 
 #: A third of the documents, whose labels are never learned from.
 HELD_OUT = "pmod(crc32(cast(doc_id as string)), 3) = 1"
@@ -80,3 +80,13 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the smallest doc_id of its near-duplicate group."""
     return near_dedup.near_duplicate_groups(table(spark, data_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's strongest phrases of two to four words."""
+    return phrases.collocations(table(spark, data_dir, "documents"))
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest other vectors found for each twentieth one: ``query_id, rank, vec_id, score``."""
+    return forest_search.nearest(table(spark, data_dir, "embeddings"), "vec_id % 20 = 0", 20)
