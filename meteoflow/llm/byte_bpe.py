@@ -9,9 +9,10 @@ special strings, a tokenizer with a normalizer) are encoded whole by the library
 from __future__ import annotations
 
 import json
+import os
 import re
+import struct
 
-import numpy as np
 from tokenizers import Tokenizer
 
 SPACE_RUN = re.compile(r" (?!\S)")
@@ -42,6 +43,9 @@ class WordEncoder(dict):
         tokenize = self.tokenizer.model.tokenize
         return [t.id for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(piece) for t in tokenize(part)]
 
+    def is_by_word(self, text: str) -> bool:
+        return self.by_word and not SPACE_RUN.search(text) and not (self.added and self.added.search(text))
+
     def __missing__(self, word: str):
         value = self.pack(self.ids_of(" " + word))
         if len(self) < self.limit:
@@ -52,16 +56,62 @@ class WordEncoder(dict):
         """Packed values whose concatenation (or sum) is that of the whole text."""
         if not text:
             return ()
-        if not self.by_word or SPACE_RUN.search(text) or self.added and self.added.search(text):
+        if not self.is_by_word(text):
             return (self.pack(self.tokenizer.encode(text, add_special_tokens=False).ids),)
         first, *words = text.split(" ")
         return (self.pack(self.ids_of(first)), *map(self.__getitem__, words))
 
 
+class BatchEncoder:
+    """Encodes many texts as packed values, and the new words among them in one call.
+
+    A word of letters with a punctuation mark behind it is put together from the two.  When
+    ``limit`` words are kept, they become the old ones, which are dropped when that many
+    newer ones have come; an old word that is seen again counts as new.
+    """
+
+    MARKED = re.compile(r"[^\W\d_]+[,.;:!?]")
+
+    def __init__(self, tokenizer_json: str, pack, limit: int = 600_000):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+        self.whole, self.pack, self.limit = WordEncoder(tokenizer_json, pack, limit=0), pack, limit
+        self.words: dict = {}
+        self.old: dict = {}
+        self.marks = {mark: pack(self.whole.ids_of(mark)) for mark in ",.;:!?"} if self.whole.by_word else {}
+
+    def learn(self, words: set[str]) -> None:
+        """Keep the values of these words."""
+        new = words.difference(self.words)
+        if len(self.words) + len(new) > self.limit:
+            self.old, self.words, new = self.words, {}, words
+        again = new.intersection(self.old)
+        self.words.update(zip(again, map(self.old.__getitem__, again)))
+        new -= again
+        marked = [w for w in new if self.MARKED.fullmatch(w) and w[:-1].isalpha()]
+        plain = [*new.difference(marked).union([w[:-1] for w in marked]).difference(self.words)]
+        found = self.whole.tokenizer.encode_batch_fast([" " + w for w in plain], add_special_tokens=False)
+        self.words.update(zip(plain, [self.pack(x.ids) for x in found]))
+        self.words.update([(w, self.words[w[:-1]] + self.marks[w[-1]]) for w in marked])
+
+    def values_of_all(self, texts: list[str], size: int = 1024):
+        """For each text the packed values whose concatenation (or sum) is that of the whole text."""
+        whole = self.whole
+        for at in range(0, len(texts), size):
+            split = [t.split(" ") if whole.is_by_word(t) else [t] for t in texts[at:at + size]]
+            self.learn(set().union(*[words[1:] for words in split]))
+            for words in split:
+                if len(words) == 1:
+                    yield whole.values_of(words[0])
+                else:
+                    yield self.pack(whole.ids_of(words[0])), *map(self.words.__getitem__, words[1:])
+
+
 def id_type(tokenizer_json: str) -> str:
     """The narrowest little-endian unsigned type that holds every id of the tokenizer."""
     return "<u2" if Tokenizer.from_str(tokenizer_json).get_vocab_size() <= 1 << 16 else "<u4"
 
 
 def packer(dtype: str):
-    return lambda ids: np.array(ids, dtype).tobytes()
+    """Makes the bytes of a list of ids of this little-endian type."""
+    letter = {"<u2": "H", "<u4": "I"}[dtype]
+    return lambda ids: struct.pack(f"<{len(ids)}{letter}", *ids)

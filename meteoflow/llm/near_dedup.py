@@ -17,8 +17,9 @@ from meteoflow.llm.shared_files import new_folder, written
 from meteoflow.llm.word_codes import PUNCTUATION, WordCodes, mixed, windows
 from meteoflow.llm.workers import kept
 
-#: Words in a run, sketches of a text, and runs in a sketch.
-RUN, SKETCHES, MINIMA = 5, 16, 3
+#: Words in a run, sketches of a text, and runs in a sketch.  Of texts with 19 words in 100 changed,
+#: just within the default similarity, nine pairs in ten then share a sketch; of closer ones more.
+RUN, SKETCHES, MINIMA = 5, 64, 2
 #: Texts of a block; two blocks of a bucket are compared by one task.
 BLOCK = 64
 SEEDS = mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64))[:, None]
@@ -205,7 +206,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: float = 0.8) -> Data
     all_texts = written(sketched(documents), f"{folder}/sketches")
     firsts = all_texts.groupBy("digest").agg(F.min(F.struct("doc_id", "sketches")).alias("one"))
     rows = firsts.select("one.doc_id", F.posexplode("one.sketches").alias("last", "value")).select(
-        "doc_id", "last", F.xxhash64("last", "value").alias("bucket"))
+        "doc_id", "last", F.xxhash64("last", "value").alias("bucket")).repartition("bucket")
     hubs = rows.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("other")).where("other > hub")
     members = written(rows.join(hubs.drop("other"), "bucket").where("doc_id != hub"), f"{folder}/members")
     groups = firsts.select("digest", F.col("one.doc_id").alias("first"))

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteoflow.llm.byte_bpe import WordEncoder, id_type, packer
+from meteoflow.llm.byte_bpe import BatchEncoder, id_type, packer
 from meteoflow.llm.shared_files import map_array, new_folder, new_name, open_output, written
 from meteoflow.llm.workers import kept
 
@@ -28,7 +28,8 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, end_id: int = 0
     """Encode every text, append ``end_id``, write the files, and return their list.
 
     Columns: ``part, file, id_type, n_docs, n_ids, base``.  A null text counts as empty and
-    has the end id alone.  Rows that repeat a doc_id are all kept, ordered by text.
+    has the end id alone.  Rows that repeat a doc_id are all kept, ordered by text.  Rows without
+    a doc_id are left out, as the index can't name them.
     """
     spark = documents.sparkSession
     folder = new_folder(spark, "token-files")
@@ -38,13 +39,13 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, end_id: int = 0
     shared = spark.sparkContext.broadcast(source)
 
     def write(batches):
-        encoder = kept(f"token ids {key}", lambda: WordEncoder(shared.value, packer(dtype)))
+        encoder = kept(f"token ids {key}", lambda: BatchEncoder(shared.value, packer(dtype)))
         end = packer(dtype)([end_id])
         name, width, at, index = new_name(folder, ""), len(end), 0, []
         with open_output(name + ".ids") as out:
             for batch in batches:
-                for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                    ids = b"".join((*encoder.values_of(text.as_py()), end))
+                for doc_id, values in zip(batch.column(0).to_pylist(), encoder.values_of_all(batch.column(1).to_pylist())):
+                    ids = b"".join((*values, end))
                     index.append((doc_id, at))
                     at += len(ids) // width
                     out.write(ids)
@@ -54,7 +55,7 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, end_id: int = 0
             row = [TaskContext.get().partitionId()], [name], [dtype], [len(index)], [at]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in row], ["part", "file", "id_type", "n_docs", "n_ids"])
 
-    ordered = (documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    ordered = (documents.where("doc_id IS NOT NULL").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
     files = written(ordered.mapInArrow(write, "part long, file string, id_type string, n_docs long, n_ids long"), folder)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

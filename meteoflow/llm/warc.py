@@ -68,16 +68,17 @@ def write_archives(pages: DataFrame, date: str = "2025-01-01T00:00:00Z", shortes
 
     Of equal payloads of at least ``shortest`` bytes the smallest page_id is stored as a
     response and the others revisit it.  A null html is an empty payload and a null url an
-    empty one.  Rows that repeat a page_id all get a record.
+    empty one.  Rows that repeat a page_id all get a record, also with different payloads.  Rows
+    without a page_id are left out, as a record must have a name.
     """
     folder = new_folder(pages.sparkSession, "archives")
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    pages = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), payload.alias("payload"))
-    digests = (pages.where(F.octet_length("payload") >= shortest)
-               .select("page_id", F.unhex(F.sha2("payload", 256)).alias("digest")))
+    pages = (pages.where("page_id IS NOT NULL").select("page_id", F.coalesce("url", F.lit("")).alias("url"), payload.alias("payload"))
+             .withColumn("digest", F.unhex(F.sha2("payload", 256))))
+    digests = pages.where(F.octet_length("payload") >= shortest).select("page_id", "digest")
     stored = (digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last"))
               .where("last > refers_to").drop("last"))
-    revisits = digests.join(stored, "digest").where("page_id > refers_to").select("page_id", "refers_to").distinct()
+    revisits = digests.join(stored, "digest").where("page_id > refers_to").distinct()
 
     def write(batches):
         name, n = new_name(folder, ".warc.gz"), 0
@@ -89,7 +90,7 @@ def write_archives(pages: DataFrame, date: str = "2025-01-01T00:00:00Z", shortes
         if n:
             yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([n])], ["file", "n_records"])
 
-    rows = pages.join(revisits, "page_id", "left").select("page_id", "url", "payload", "refers_to")
+    rows = pages.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "payload", "refers_to")
     return written(rows.mapInArrow(write, "file string, n_records long"), folder)
 
 

@@ -21,7 +21,7 @@ def prose(rng, n):
 
 def test_shared_lines(small_table):
     rng = random.Random(2)
-    common = [prose(rng, 8), "  " + prose(rng, 9).upper() + "\t", "short line", "é" * 40]
+    common = [prose(rng, 8), "  " + prose(rng, 9).upper() + "\t", "short line", "é" * 40, "f" + "o" * 39, "\f" + "of" * 20 + "\v\f"]
     texts = [None, "", "\n", "\n\n"] + ["\n".join(rng.choice([*common, prose(rng, 8), common[0].title()]) for _ in range(rng.randint(1, 150)))
                                          for _ in range(40)]
     documents = small_table([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
@@ -38,6 +38,18 @@ def test_shared_lines(small_table):
     assert line_dedup.drop_shared_lines(documents.limit(0)).count() == 0
 
 
+def test_shared_lines_of_odd_rows(spark):
+    """Texts that share a doc_id lose their own lines only, and columns with working names stay as they are."""
+    line = "a line that is long enough to be looked for in all documents"
+    rows = [(1, f"x\n{line}\ny", 1, "a", 7), (1, f"{line}\nz\nw", 2, "b", 7), (None, line, 3, "c", 7), (9, "\n".join([line] * 20_000), 4, "d", 7)]
+    rows += [(i, line, 5, "e", 7) for i in range(2, 6)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, dropped int, version string, n_lines int")
+    found = line_dedup.drop_shared_lines(documents)
+    assert found.columns == ["doc_id", "text", "dropped", "version", "n_lines", "n_dropped"]
+    texts = {r.dropped: (r.text, r.version, r.n_lines, r.n_dropped) for r in found.collect()}
+    assert texts == {1: ("x\ny", "a", 3, 1), 2: ("z\nw", "b", 3, 1), 3: (line, "c", 1, 0), 4: (rows[3][1], "d", 20_000, 0), 5: ("", "e", 1, 1)}
+
+
 def test_archives(small_table):
     pages = [(i, None if i == 3 else f"http://h/{i}\r\nx", h) for i, h in enumerate(
         [None, "", "x" * 99, "x" * 99, "y" * 100, "é\r\n\r\n" * 60, "y" * 100, "y" * 100, "z" * 3_000_000])]
@@ -47,6 +59,11 @@ def test_archives(small_table):
         assert rows[i].payload_digest == hashlib.sha256(body).hexdigest() and rows[i].payload_bytes == len(body)
         assert (rows[i].record_type, rows[i].refers_to) == (("revisit", 4) if i in (6, 7) else ("response", None))
         assert rows[i].payload == (None if i in (6, 7) else body)
+    same, other = "s" * 200, "t" * 200
+    twice = small_table([(1, None, same), (2, None, same), (2, None, other), (None, None, same)], "page_id long, url string, html string")
+    rows = warc.read_archives(warc.write_archives(twice), True).select("page_id", "record_type", "refers_to", "payload").collect()
+    assert sorted(map(tuple, rows), key=str) == sorted([(1, "response", None, same.encode()), (2, "revisit", 1, None), (2, "response", None, other.encode())], key=str)
+    assert warc.read_archives(warc.write_archives(twice.limit(0))).count() == 0
     with pytest.raises(ValueError):
         warc.parse(next(warc.members(__import__("io").BytesIO(warc.record(1, "u", "d", b"body", "0" * 64, None)))))
 
@@ -97,6 +114,22 @@ def test_near_duplicates(small_table):
     assert groups == {i: (i // 100 * 100 if i < 9000 else 9000 if i < 9002 else 9002) for i, _ in rows}
 
 
+def test_near_duplicates_are_found_up_to_the_limit(small_table):
+    """Of pairs with up to 19 words in 100 changed, at least nine in ten are found; others stay apart."""
+    rng, rows = random.Random(11), []
+    for share in (5, 10, 15, 19, 30):
+        for i in range(100):
+            text = [f"w{rng.randrange(10 ** 6)}" for _ in range(200)]
+            changed = list(text)
+            for at in rng.sample(range(200), 2 * share):
+                changed[at] = f"new{rng.randrange(10 ** 6)}"
+            rows += [(share * 1000 + 2 * i, " ".join(text)), (share * 1000 + 2 * i + 1, " ".join(changed))]
+    groups = dict(map(tuple, near_dedup.near_duplicate_groups(small_table(rows, "doc_id long, text string")).collect()))
+    found = {share: sum(groups[share * 1000 + 2 * i] == groups[share * 1000 + 2 * i + 1] for i in range(100)) for share in (5, 10, 15, 19, 30)}
+    assert min(found[share] for share in (5, 10, 15)) >= 95 and found[19] >= 87 and found[30] == 0
+    assert near_dedup.near_duplicate_groups(small_table([], "doc_id long, text string")).count() == 0
+
+
 def test_near_duplicates_with_a_common_passage(small_table, monkeypatch):
     """Texts that share any sketch and are alike end in one group, however many unlike texts share it."""
     monkeypatch.setattr(near_dedup, "BLOCK", 8)

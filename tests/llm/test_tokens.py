@@ -10,7 +10,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from meteoflow.llm.byte_bpe import WordEncoder, packer
+from meteoflow.llm.byte_bpe import BatchEncoder, WordEncoder, packer
 from meteoflow.llm.sentencepiece_codec import PrefixTableCodec, encode_and_decode
 from meteoflow.llm.token_counts import count_tokens
 from meteoflow.llm.token_files import read_token_files, write_token_files
@@ -36,6 +36,21 @@ def test_word_encoder_gives_the_library_s_ids(tokenizer_dir):
         assert b"".join(encoder.values_of(text)) == np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
+def test_batch_encoder_gives_the_library_s_ids(tokenizer_dir):
+    source = open(os.path.join(tokenizer_dir, "byte_bpe_50k.json"), encoding="utf-8").read()
+    library, texts = Tokenizer.from_str(source), odd_texts() + ["a word, word. word.. ½, ². né; x1, don't, it: word"] * 3
+    for limit, size in ((20, 3), (10_000, 256)):
+        encoder = BatchEncoder(source, packer("<u4"), limit)
+        for text, values in zip(texts, encoder.values_of_all(texts, size), strict=True):
+            assert b"".join(values) == np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
+def test_rows_without_an_id_have_no_place_in_the_files(small_table, tokenizer_dir):
+    rows = small_table([(None, "a b"), (2, "c"), (2, "c"), (None, None)], "doc_id long, text string")
+    found = read_token_files(write_token_files(rows, os.path.join(tokenizer_dir, "byte_bpe_50k.json")))
+    assert sorted((r.doc_id, r.start, r.n_tokens) for r in found.collect()) == [(2, 0, 2), (2, 2, 2)]
+
+
 def test_prefix_table_gives_the_library_s_ids_and_text(tokenizer_dir):
     model = open(os.path.join(tokenizer_dir, "piece_bpe_32k.model"), "rb").read()
     library, codec = SentencePieceProcessor(model_proto=model), PrefixTableCodec(model, limit=20)
