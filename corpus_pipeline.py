@@ -16,7 +16,8 @@ from meteoflow.session import scratch_path
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that the quality model scores below one half."""
-    return quality.score(docs, fitted_quality(spark, docs, data_dir)).where("score >= 0.5").select(*docs.columns)
+    rows = docs.select("text", F.struct("*").alias("row"))  # so that a column named score stays as it is
+    return quality.score(rows, fitted_quality(spark, docs, data_dir)).where("score >= 0.5").select("row.*")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
