@@ -11,8 +11,11 @@ from __future__ import annotations
 import json
 import os
 import re
-import struct
+from array import array
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 SPACE_RUN = re.compile(r" (?!\S)")
@@ -63,55 +66,68 @@ class WordEncoder(dict):
 
 
 class BatchEncoder:
-    """Encodes many texts as packed values, and the new words among them in one call.
+    """Encodes many texts into one array of ids, each distinct word among them once.
 
-    A word of letters with a punctuation mark behind it is put together from the two.  When
-    ``limit`` words are kept, they become the old ones, which are dropped when that many
-    newer ones have come; an old word that is seen again counts as new.
+    Words have numbers, behind which their ids stand in one flat array.  A word of letters with a
+    punctuation mark behind it is put together from the two.  Beyond ``limit`` words all are
+    forgotten and learned again as they come.
     """
 
     MARKED = re.compile(r"[^\W\d_]+[,.;:!?]")
 
-    def __init__(self, tokenizer_json: str, pack, limit: int = 600_000):
+    def __init__(self, tokenizer_json: str, dtype: str, limit: int = 800_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
-        self.whole, self.pack, self.limit = WordEncoder(tokenizer_json, pack, limit=0), pack, limit
-        self.words: dict = {}
-        self.old: dict = {}
-        self.marks = {mark: pack(self.whole.ids_of(mark)) for mark in ",.;:!?"} if self.whole.by_word else {}
-
-    def learn(self, words: set[str]) -> None:
-        """Keep the values of these words."""
-        new = words.difference(self.words)
-        if len(self.words) + len(new) > self.limit:
-            self.old, self.words, new = self.words, {}, words
-        again = new.intersection(self.old)
-        self.words.update(zip(again, map(self.old.__getitem__, again)))
-        new -= again
+        self.whole, self.dtype, self.limit = WordEncoder(tokenizer_json, list, limit=0), dtype, limit
+        self.forget()
+
+    def forget(self) -> None:
+        self.numbers: dict[str, int] = {}
+        self.ids, self.ends = array({"<u2": "H", "<u4": "I"}[self.dtype]), array("q", [0])
+
+    def add(self, ids) -> int:
+        self.ids.extend(ids)
+        self.ends.append(len(self.ids))
+        return len(self.ends) - 2
+
+    def numbers_of(self, words: list[str]) -> np.ndarray:
+        """The words' numbers, after the new ones were encoded."""
+        if len(self.ends) > self.limit:
+            self.forget()
+        numbers, tokenize = self.numbers, self.whole.tokenizer.model.tokenize
+        new = [w for w in words if w not in numbers]
         marked = [w for w in new if self.MARKED.fullmatch(w) and w[:-1].isalpha()]
-        plain = [*new.difference(marked).union([w[:-1] for w in marked]).difference(self.words)]
-        found = self.whole.tokenizer.encode_batch_fast([" " + w for w in plain], add_special_tokens=False)
-        self.words.update(zip(plain, [self.pack(x.ids) for x in found]))
-        self.words.update([(w, self.words[w[:-1]] + self.marks[w[-1]]) for w in marked])
-
-    def values_of_all(self, texts: list[str], size: int = 1024):
-        """For each text the packed values whose concatenation (or sum) is that of the whole text."""
-        whole = self.whole
-        for at in range(0, len(texts), size):
-            split = [t.split(" ") if whole.is_by_word(t) else [t] for t in texts[at:at + size]]
-            self.learn(set().union(*[words[1:] for words in split]))
-            for words in split:
-                if len(words) == 1:
-                    yield whole.values_of(words[0])
-                else:
-                    yield self.pack(whole.ids_of(words[0])), *map(self.words.__getitem__, words[1:])
+        plain = [w for w in dict.fromkeys([*{*new}.difference(marked), *(w[:-1] for w in marked)]) if w not in numbers]
+        for word in plain:
+            if word.isascii() and word.isalpha():  # one pre-token, with Ġ for the space before it
+                numbers[word] = self.add([token.id for token in tokenize("Ġ" + word)])
+        plain = [w for w in plain if w not in numbers]
+        for word, found in zip(plain, self.whole.tokenizer.encode_batch_fast([" " + w for w in plain], add_special_tokens=False)):
+            numbers[word] = self.add(found.ids)
+        marks = {mark: self.whole.ids_of(mark) for mark in {w[-1] for w in marked}}
+        for word in marked:
+            core = numbers[word[:-1]]
+            numbers[word] = self.add(self.ids[self.ends[core]:self.ends[core + 1]] + array(self.ids.typecode, marks[word[-1]]))
+        return np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+
+    def encode(self, texts: list[str], end: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each followed by ``end``, and how many each has."""
+        by_word = [self.whole.is_by_word(t) for t in texts]
+        split = pc.split_pattern(pa.array([f"{t} " if ok else " " for t, ok in zip(texts, by_word)], pa.string()), " ")
+        words = split.flatten().dictionary_encode()
+        numbers = self.numbers_of(words.dictionary.to_pylist())[words.indices.to_numpy()]
+        stops = split.offsets.to_numpy()[1:]
+        starts = np.concatenate((np.zeros(min(len(texts), 1), stops.dtype), stops[:-1]))
+        # a text's first word has no space before it, and behind its last one is an empty word
+        numbers[starts] = [self.add(self.whole.ids_of(t[:t.find(" ")] if " " in t else t) if ok else
+                                    self.whole.tokenizer.encode(t, add_special_tokens=False).ids) for t, ok in zip(texts, by_word)]
+        numbers[stops - 1] = self.add(end)
+        ends = np.array(self.ends)
+        sizes = ends[numbers + 1] - ends[numbers]
+        before = np.cumsum(sizes) - sizes
+        ids = np.array(self.ids, self.dtype)[np.repeat(ends[numbers] - before, sizes) + np.arange(sizes.sum())]
+        return ids, np.add.reduceat(sizes, starts) if len(texts) else sizes
 
 
 def id_type(tokenizer_json: str) -> str:
     """The narrowest little-endian unsigned type that holds every id of the tokenizer."""
     return "<u2" if Tokenizer.from_str(tokenizer_json).get_vocab_size() <= 1 << 16 else "<u4"
-
-
-def packer(dtype: str):
-    """Makes the bytes of a list of ids of this little-endian type."""
-    letter = {"<u2": "H", "<u4": "I"}[dtype]
-    return lambda ids: struct.pack(f"<{len(ids)}{letter}", *ids)

@@ -31,7 +31,7 @@ SHARDS = 4
 #: Frequent phrases are passed on as bits set by their hashes, in a map of this fixed size.
 MAP_BITS = 26
 #: Bytes of text hashed at a time, and held before its phrases are counted and sent on.
-CHUNK, HELD = 1 << 22, 12 << 20
+CHUNK, HELD = 1 << 20, 6 << 20
 
 ENDS_PIECE = re.compile(rb"[.,;:!?\x0A-\x0D]")
 KIND = np.array([1 if b in b" \t" else 2 if ENDS_PIECE.match(bytes([b])) else 0 for b in range(256)], np.int8)
@@ -161,7 +161,8 @@ def counted(texts: DataFrame, bits: np.ndarray) -> DataFrame:
                 words_in[lang] = words_in.get(lang, 0) + len(words.codes)
                 for n in range(1, LONGEST + 1):
                     hashes, first = words.phrases(n, shared.value, n)
-                    found.append((hashes, np.full(len(first), part), np.full(len(first), n), words.start[first], words.end[first + n - 1]))
+                    found.append((hashes, np.full(len(first), part, np.int32), np.full(len(first), n, np.int8),
+                                  words.start[first].astype(np.int32), words.end[first + n - 1].astype(np.int32)))
             hashes, part, size, start, end = map(np.concatenate, zip(*found))
             _, first, counts = np.unique(hashes, return_index=True, return_counts=True)
             langs, phrases = [*words_in], [None] * len(words_in)
@@ -187,7 +188,7 @@ def collocations(documents: DataFrame, min_count: int = 30, top: int = 2000) ->
     A phrase is left out if a longer one that holds it has at least 80% of its count.
 
     A null lang is ``und`` and a null text is empty.  Every row counts, repeated ones too.  Phrases
-    are counted by their text over all tasks, and within 12 MB of text by a 64-bit hash.
+    are counted by their text over all tasks, and within 6 MB of text by a 64-bit hash.
     """
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text != ''")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0

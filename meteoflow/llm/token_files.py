@@ -19,10 +19,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteoflow.llm.byte_bpe import BatchEncoder, id_type, packer
+from meteoflow.llm.byte_bpe import BatchEncoder, id_type
 from meteoflow.llm.shared_files import map_array, new_folder, new_name, open_output, written
 from meteoflow.llm.workers import kept
 
+#: Texts that are encoded together.
+GROUP = 4096
+
 
 def write_token_files(documents: DataFrame, tokenizer_path: str, end_id: int = 0) -> DataFrame:
     """Encode every text, append ``end_id``, write the files, and return their list.
@@ -39,20 +42,20 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, end_id: int = 0
     shared = spark.sparkContext.broadcast(source)
 
     def write(batches):
-        encoder = kept(f"token ids {key}", lambda: BatchEncoder(shared.value, packer(dtype)))
-        end = packer(dtype)([end_id])
-        name, width, at, index = new_name(folder, ""), len(end), 0, []
+        encoder = kept(f"token ids {key}", lambda: BatchEncoder(shared.value, dtype))
+        name, at, doc_ids, starts = new_name(folder, ""), 0, [], []
         with open_output(name + ".ids") as out:
-            for batch in batches:
-                for doc_id, values in zip(batch.column(0).to_pylist(), encoder.values_of_all(batch.column(1).to_pylist())):
-                    ids = b"".join((*values, end))
-                    index.append((doc_id, at))
-                    at += len(ids) // width
-                    out.write(ids)
+            for batch in (part for whole in batches for part in (whole.slice(i, GROUP) for i in range(0, len(whole), GROUP))):
+                ids, sizes = encoder.encode(batch.column(1).to_pylist(), [end_id])
+                doc_ids.append(batch.column(0).to_numpy())
+                starts.append(at + np.cumsum(sizes) - sizes)
+                at += len(ids)
+                out.write(ids.tobytes())
         with open_output(name + ".index") as out:
-            out.write(np.array([*index, (0, at)], "<i8").tobytes())
-        if index:
-            row = [TaskContext.get().partitionId()], [name], [dtype], [len(index)], [at]
+            index = np.column_stack((np.concatenate([*doc_ids, [0]]), np.concatenate([*starts, [at]])))
+            out.write(index.astype("<i8").tobytes())
+        if len(index) > 1:
+            row = [TaskContext.get().partitionId()], [name], [dtype], [len(index) - 1], [at]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in row], ["part", "file", "id_type", "n_docs", "n_ids"])
 
     ordered = (documents.where("doc_id IS NOT NULL").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))

@@ -10,7 +10,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from meteoflow.llm.byte_bpe import BatchEncoder, WordEncoder, packer
+from meteoflow.llm.byte_bpe import BatchEncoder, WordEncoder
 from meteoflow.llm.sentencepiece_codec import PrefixTableCodec, encode_and_decode
 from meteoflow.llm.token_counts import count_tokens
 from meteoflow.llm.token_files import read_token_files, write_token_files
@@ -31,18 +31,20 @@ def documents(small_table):
 
 def test_word_encoder_gives_the_library_s_ids(tokenizer_dir):
     source = open(os.path.join(tokenizer_dir, "byte_bpe_50k.json"), encoding="utf-8").read()
-    library, encoder = Tokenizer.from_str(source), WordEncoder(source, packer("<u4"), limit=20)
+    library, encoder = Tokenizer.from_str(source), WordEncoder(source, tuple, limit=20)
     for text in odd_texts():
-        assert b"".join(encoder.values_of(text)) == np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        assert sum(encoder.values_of(text), ()) == tuple(library.encode(text, add_special_tokens=False).ids)
 
 
 def test_batch_encoder_gives_the_library_s_ids(tokenizer_dir):
     source = open(os.path.join(tokenizer_dir, "byte_bpe_50k.json"), encoding="utf-8").read()
     library, texts = Tokenizer.from_str(source), odd_texts() + ["a word, word. word.. ½, ². né; x1, don't, it: word"] * 3
     for limit, size in ((20, 3), (10_000, 256)):
-        encoder = BatchEncoder(source, packer("<u4"), limit)
-        for text, values in zip(texts, encoder.values_of_all(texts, size), strict=True):
-            assert b"".join(values) == np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        encoder = BatchEncoder(source, "<u4", limit)
+        for at in range(0, len(texts), size):
+            ids, sizes = encoder.encode(texts[at:at + size], [7])
+            expected = [[*library.encode(t, add_special_tokens=False).ids, 7] for t in texts[at:at + size]]
+            assert ids.tolist() == [x for one in expected for x in one] and sizes.tolist() == [*map(len, expected)]
 
 
 def test_rows_without_an_id_have_no_place_in_the_files(small_table, tokenizer_dir):
