@@ -52,10 +52,6 @@ def is_nonempty_object(value: Column) -> Column:
     return F.coalesce(schema.startswith("OBJECT<") & (schema != "OBJECT<>"), F.lit(False))
 
 
-def is_object(value: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
-
-
 def text_of(value: Column) -> Column:
     """The text of a JSON string; NULL for every other kind."""
     return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
@@ -73,8 +69,3 @@ def literal_text(value: Column) -> Column:
 def array_elements(value: Column) -> Column:
     """The elements of a JSON array as ``array<variant>``; NULL for non-arrays."""
     return F.try_variant_get(value, "$", "array<variant>")
-
-
-def text_to_variant(text: Column) -> Column:
-    """Wrap a text column as a JSON string value, keeping NULL as missing."""
-    return text.cast("variant")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from meteoflow.operators.flatten import city_records, forecast_days, parse_documents
 from meteoflow.session import apply_runtime_conf
 from meteoflow.sources.tables import read_table
+from meteoflow.sources.warehouse import copy_day_table, publish_table, store_days
 
 DOCUMENTS = "weather_documents"
 
@@ -19,6 +21,22 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
+def stored_table(spark: SparkSession, data_dir: str, name: str, database: str) -> str:
+    """The folder's table as a catalog table of ``database``, which a job may change; returns its name.
+
+    A table with dates is stored by day once for each folder, and the job's table starts on the same files.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    rows, own = table(spark, data_dir, name), f"{database}.{name}"
+    if name in ("l0_forecast", "l0_current"):
+        kept = f"{name}_{crc32(data_dir.encode())}"
+        store_days(rows, kept)
+        copy_day_table(spark, kept, own)
+    else:
+        publish_table(rows, own)
+    return own
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give a few large input splits to every core: documents are parsed row by row, so a
     table stored as one or two files would otherwise be parsed by one or two tasks.  Input

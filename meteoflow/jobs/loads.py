@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoflow.functions.scalars import nan_to_null
-from meteoflow.jobs.common import d, documents, table
+from meteoflow.jobs.common import d, documents, stored_table, table
 from meteoflow.operators.merge import (DAY_KEYS, DIMENSION_KEYS, STAGED_TYPERS, newest_rows_per_key,
                                        type_staged_forecast, type_staged_location)
 from meteoflow.operators.quality import l0_checks, run_suite
@@ -19,7 +19,7 @@ from meteoflow.plans.views import strict_date
 from meteoflow.session import new_batch_id, run_clock, scratch_path
 from meteoflow.sources import snapshots as S
 from meteoflow.sources.staged import read_staged, read_staged_batch as _read_staged_batch, write_staged
-from meteoflow.sources.warehouse import create_day_table, evolve_schema, load_batches, read_day_table, schema_rows
+from meteoflow.sources.warehouse import evolve_schema, load_batches, schema_rows
 
 log = logging.getLogger(__name__)
 
@@ -33,13 +33,13 @@ STAGE_FORECAST_DDL = (
 
 
 def _loaded(spark: SparkSession, data_dir: str, name: str, batch: DataFrame, keys) -> DataFrame:
-    """The stored L0 table after the keyed replacement; its checks run afterwards and failures are logged."""
+    """The stored L0 table after the keyed replacement; the L0 gate runs afterwards and failures are logged."""
     tables = {t: table(spark, data_dir, t) for t in ("l0_forecast", "l0_current", "l0_location")}
-    tables[name] = replace_in_table(tables[name], name, batch, keys)
-    failed = run_suite(spark, tables, [c for c in l0_checks() if c.table == name]).where("status = 'fail'").collect()
-    for check in failed:
-        log.warning("%s.%s fails %s: %s", name, check.column_name, check.check_name, check.failures)
-    return tables[name]
+    columns = tables[name].columns
+    tables[name] = replace_in_table(spark, stored_table(spark, data_dir, name, "staged_loads"), batch, keys)
+    for check in run_suite(spark, tables, l0_checks()).where("status = 'fail'").collect():
+        log.warning("%s.%s fails %s: %s", check.table_name, check.column_name, check.check_name, check.failures)
+    return tables[name].select(*columns)
 
 
 def _staged_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,14 +67,14 @@ def upsert_by_day(spark: SparkSession, data_dir: str, day: str = "2025-05-31") -
     """One staged forecast day replacing L0 rows by (location_id, date)."""
     staged = table(spark, data_dir, "stage_forecast")
     batch = type_staged_forecast(_read_staged_batch(staged, day).dropDuplicates(), run_clock(), keep_snapshot=False)
-    return replace_in_table(table(spark, data_dir, "l0_forecast"), "l0_forecast", batch, DAY_KEYS)
+    return replace_in_table(spark, stored_table(spark, data_dir, "l0_forecast", "day_upserts"), batch, DAY_KEYS).select(*batch.columns)
 
 
 def upsert_dimension(spark: SparkSession, data_dir: str, day: str = "2025-06-14") -> DataFrame:
     """One staged location day replacing dimension rows by location_id."""
     staged = table(spark, data_dir, "stage_location")
     batch = type_staged_location(_read_staged_batch(staged, day).dropDuplicates(), run_clock(), keep_snapshot=False)
-    return replace_in_table(table(spark, data_dir, "l0_location"), "l0_location", batch, DIMENSION_KEYS)
+    return replace_in_table(spark, stored_table(spark, data_dir, "l0_location", "day_upserts"), batch, DIMENSION_KEYS)
 
 
 def evolve_table_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +116,9 @@ def threshold_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _backfill(spark: SparkSession, data_dir: str, name: str, start: str, end: str | None) -> DataFrame:
-    return backfill(documents(spark, data_dir), table(spark, data_dir, f"l0_{name}"), name, d(start),
-                    d(end) if end else None, new_batch_id(), run_clock())
+    columns = table(spark, data_dir, f"l0_{name}").columns
+    return backfill(documents(spark, data_dir), stored_table(spark, data_dir, f"l0_{name}", "backfills"), name, d(start),
+                    d(end) if end else None, new_batch_id(), run_clock(), scratch_path(spark, "backfill")).select(*columns)
 
 
 def backfill_snapshot_range(spark: SparkSession, data_dir: str, start: str = "2025-06-15",
@@ -139,15 +140,18 @@ def backfill_location_range(spark: SparkSession, data_dir: str, start: str = "20
 
 
 def resume_staged_load(spark: SparkSession, data_dir: str, stop_after: str = "2025-06-05") -> DataFrame:
-    """A staged forecast load stopped after one day and restarted: committed days are
-    skipped through the commit log, so the final table equals one uninterrupted load."""
-    root = scratch_path(spark, "resume-load")
-    path = f"{root}/l0_forecast"
-    create_day_table(spark, path, table(spark, data_dir, "l0_forecast"))
+    """A staged forecast load stopped after one day and restarted: finished days are listed
+    and skipped, so the final table equals one uninterrupted load."""
+    name = stored_table(spark, data_dir, "l0_forecast", "resumed_loads")
     staged, load_dt = table(spark, data_dir, "stage_forecast"), run_clock()
     for stop in (stop_after, None):
-        load_batches(spark, path, staged, type_staged_forecast, load_dt, f"{root}/staging", f"{root}/commits", stop_after=stop)
-    return read_day_table(spark, path)
+        load_batches(spark, name, staged, type_staged_forecast, load_dt, stop_after=stop)
+    return spark.table(name).select(*table(spark, data_dir, "l0_forecast").columns)
+
+
+def rejected_city_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City records that loading rejects, each with the document it came in, for the feed's owner."""
+    return S.rejected_city_records(documents(spark, data_dir))
 
 
 def write_city_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ from meteoflow.operators.merge import high_water_mark, merge_incremental
 from meteoflow.plans import marts as M
 from meteoflow.plans import views as VW
 from meteoflow.plans.reports import ranges_since
-from meteoflow.session import run_clock, scratch_path
-from meteoflow.sources.warehouse import publish, publish_table
+from meteoflow.session import run_clock
+from meteoflow.sources.warehouse import publish_table
 
 L1_AS_OF = "2025-06-01 10:00:00"
 FIRST_RUN_CUTOFF = "2025-03-31"
@@ -38,26 +38,26 @@ def l1_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def temperature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish(M.temperature_statistics(_l1(spark, data_dir, "forecast"), run_clock()), "temperature_statistics")
+    return publish_table(M.temperature_statistics(_l1(spark, data_dir, "forecast"), run_clock()), "temperature_statistics")
 
 
 def temperature_statistics_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """A run on top of the stored statistics mart."""
-    return publish(M.temperature_statistics(_l1(spark, data_dir, "forecast"), run_clock(),
+    return publish_table(M.temperature_statistics(_l1(spark, data_dir, "forecast"), run_clock(),
                                             existing=table(spark, data_dir, "mart_temperature_stats")), "temperature_statistics")
 
 
 def highest_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish(M.highest_temperature(_l1(spark, data_dir, "forecast"), run_clock()), "highest_temperature")
+    return publish_table(M.highest_temperature(_l1(spark, data_dir, "forecast"), run_clock()), "highest_temperature")
 
 
 def highest_temperature_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """First run over rows dated up to the cutoff, then a second run over all rows merged
     by (location_id, date)."""
     fc = _l1(spark, data_dir, "forecast")
-    first = publish(M.highest_temperature(fc.where(F.col("date") <= F.lit(d(FIRST_RUN_CUTOFF))), run_clock()),
+    first = publish_table(M.highest_temperature(fc.where(F.col("date") <= F.lit(d(FIRST_RUN_CUTOFF))), run_clock()),
                     "highest_temperature")
-    return publish(M.highest_temperature(fc, run_clock(), existing=first), "highest_temperature")
+    return publish_table(M.highest_temperature(fc, run_clock(), existing=first), "highest_temperature")
 
 
 def temperature_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,16 +69,16 @@ def temperature_comparison_incremental(spark: SparkSession, data_dir: str) -> Da
     maximum forecast date."""
     cur, fc = _l1(spark, data_dir, "current"), _l1(spark, data_dir, "forecast")
     cutoff = F.col("date") <= F.lit(d(FIRST_RUN_CUTOFF))
-    first = publish(M.temperature_comparison(cur.where(cutoff), fc.where(cutoff), run_clock()), "temperature_comparison")
+    first = publish_table(M.temperature_comparison(cur.where(cutoff), fc.where(cutoff), run_clock()), "temperature_comparison")
     return M.temperature_comparison(cur, fc, run_clock(), existing=first)
 
 
 def weather_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish(M.weather_alerts(_l1(spark, data_dir, "forecast"), run_clock()), "weather_alerts")
+    return publish_table(M.weather_alerts(_l1(spark, data_dir, "forecast"), run_clock()), "weather_alerts")
 
 
 def weather_alerts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish(M.weather_alerts(_l1(spark, data_dir, "forecast"), run_clock(),
+    return publish_table(M.weather_alerts(_l1(spark, data_dir, "forecast"), run_clock(),
                                     existing=table(spark, data_dir, "mart_weather_alerts")), "weather_alerts")
 
 
@@ -89,11 +89,9 @@ def city_temperature_comparison(spark: SparkSession, data_dir: str) -> DataFrame
 
 def publish_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the city comparison as a table twice and read it back by name."""
-    root = scratch_path(spark, "published")
-    name = "city_temperature_comparison_" + root.rsplit("-", 1)[-1]
-    publish_table(spark, city_temperature_comparison(spark, data_dir), name, root)
-    publish_table(spark, city_temperature_comparison(spark, data_dir), name, root)
-    return spark.table(name)
+    for _ in range(2):
+        publish_table(city_temperature_comparison(spark, data_dir), "city_temperature_comparison")
+    return spark.table("city_temperature_comparison")
 
 
 def merge_incremental_delta(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +100,7 @@ def merge_incremental_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     mark = high_water_mark(existing, "date", HIGH_WATER_FLOOR)
     delta = (M.weather_alerts_build(_l1(spark, data_dir, "forecast"), run_clock(), mark)
              .select("location_id", "date", "maxtemp_c", "alert_extreme_heat", "alert_storm", "load_process_dt"))
-    return publish(merge_incremental(existing, delta, M.ALERT_KEYS), "weather_alerts")
+    return publish_table(merge_incremental(existing, delta, M.ALERT_KEYS), "weather_alerts")
 
 
 def high_water_filter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,22 +12,25 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meteoflow.functions.jsonvalue import array_elements, get_path, is_nonempty_object, json_kind, text_of
+from meteoflow.functions.jsonvalue import array_elements, get_path, is_nonempty_object, json_kind
 from meteoflow.operators.spec import TableSpec, apply_column_spec
 
 API_ERROR_KEY = "api_error"
+MARKER = "end of document"
 
 
 def entries_of(body: Column, value_type: str = "variant") -> Column:
     """The top-level entries of a body that is one complete JSON object, in text order, else NULL.
 
-    The body is read as the only element of an array, so text behind the object, a second
-    object or a cut one makes it NULL.  Of a repeated key the last value counts.  Each entry
-    is a value of its own, so a document may be larger than one VARIANT can be.
+    The body is read as the first of two elements of an array, the second being a marker.  Only a
+    complete object leaves exactly these two: behind a cut one, a second one or a stray bracket
+    the marker is missing or stands elsewhere.  Of a repeated key the last value counts.  Each
+    entry is a value of its own, so a document may be larger than one VARIANT can be.
     """
-    read = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<map<string,{value_type}>>")
-    one = F.filter(F.array(read), lambda found: F.size(found) == 1)
-    return F.get(F.transform(one, lambda found: _last_values(F.get(found, F.lit(0)))), F.lit(0))
+    read = F.from_json(F.concat(F.lit("["), body, F.lit(f',{{"{MARKER}":0}}]')), f"array<map<string,{value_type}>>",
+                       {"allowSingleQuotes": "false"})
+    whole = F.filter(F.array(read), lambda found: (F.size(found) == 2) & F.array_contains(F.map_keys(F.get(found, F.lit(1))), F.lit(MARKER)))
+    return F.get(F.transform(whole, lambda found: _last_values(F.get(found, F.lit(0)))), F.lit(0))
 
 
 def _last_values(entries: Column) -> Column:
@@ -39,8 +42,10 @@ def _last_values(entries: Column) -> Column:
 def parse_documents(docs: DataFrame, body_col: str = "body") -> DataFrame:
     """Add ``_entries`` (top-level entries in document order) and ``_is_object`` (whether there are any to read).
 
-    The entries leave a generator, below which Spark can't move a later filter, so each body is parsed once.
+    Documents that were parsed before are returned as they are.  The entries leave a generator, below which Spark can't move a later filter, so each body is parsed once.
     """
+    if "_entries" in docs.columns:
+        return docs
     return (docs.select("*", F.explode_outer(F.array(entries_of(F.col(body_col)))).alias("_entries"))
             .withColumn("_is_object", F.col("_entries").isNotNull()))
 
@@ -102,7 +107,3 @@ def flatten_with_spec(records: DataFrame, spec: TableSpec, batch_id: str, load_d
 def leaf(path: str) -> Column:
     """The VARIANT at ``path`` inside the ``record`` column."""
     return get_path(F.col("record"), path)
-
-
-def leaf_text(path: str) -> Column:
-    return text_of(leaf(path))

@@ -38,19 +38,6 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str] = DAY_KEYS)
     return survivors.unionByName(batch.select(*target.columns))
 
 
-def apply_batches_in_order(target: DataFrame, batches: DataFrame, keys: Sequence[str] = DAY_KEYS,
-                           order_col: str = "snapshot_date") -> DataFrame:
-    """The table left by applying every batch (one per ``order_col`` value) in ascending
-    order with :func:`upsert`, computed in one pass instead of one pass per batch.
-
-    Sequential delete-and-insert leaves: target rows whose key is in no batch; for each
-    key, the rows of the newest batch holding it; and every row with a NULL key part,
-    since those are never deleted.  ``batches`` must already be typed like the target
-    and carry ``order_col``.
-    """
-    return upsert(target, newest_rows_per_key(batches, keys, order_col), keys)
-
-
 def newest_rows_per_key(rows: DataFrame, keys: Sequence[str] = DAY_KEYS,
                         order_col: str = "snapshot_date") -> DataFrame:
     """Rows whose ``order_col`` is the newest of their key, all of them when several tie;

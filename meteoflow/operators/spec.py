@@ -154,14 +154,6 @@ def _typed(col: ColumnSpec, value: Column, kind: Column | None, rules) -> Column
     return typed.cast(col.spark_type).alias(col.name)
 
 
-def spec_column(col: ColumnSpec, record: Column, element: Column | None, lineage: Mapping[str, Column],
-                rules: Mapping[str, Rule] | None = None) -> Column:
-    """One spec column as a single expression: extract, transform, coerce, validate."""
-    if col.mapping in LINEAGE_MAPPINGS:
-        return lineage[col.mapping].cast(col.spark_type).alias(col.name)
-    return _typed(col, _leaf(col, record, element, rules), None, rules)
-
-
 def apply_column_spec(records: DataFrame, spec: TableSpec, *, record_col: str = "record",
                       city_key_col: str = "location_id", batch_id: str | Column | None = None,
                       load_dt=None, keep: list[str] | None = None,

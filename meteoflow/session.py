@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -40,9 +41,10 @@ def build_session(master: str | None = None, app_name: str = "meteoflow",
 
 
 def apply_runtime_conf(spark: SparkSession) -> None:
-    """Pin the settings that change results (time zone, ANSI) on an existing session."""
+    """Pin the settings that change results (time zone, ANSI, repeated JSON keys) on an existing session."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.ansi.enabled", "true")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # the last value counts
 
 
 def run_clock(as_of: _dt.datetime | str | None = None) -> _dt.datetime:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meteoflow.functions.jsonvalue import is_nonempty_object
+from meteoflow.functions.jsonvalue import is_nonempty_object, json_kind, text_of
 from meteoflow.operators.flatten import API_ERROR_KEY, entries_of, is_usable, parse_documents
 from meteoflow.session import written
 
@@ -41,7 +41,16 @@ def read_snapshot_files(spark: SparkSession, paths: str | list[str]) -> DataFram
 
     ``received_at`` is the file's modification time and ``doc_id`` a hash of path and time.
     """
-    raw = spark.read.text(paths, wholetext=True)
+    return _as_deliveries(spark.read.text(paths, wholetext=True))
+
+
+def stream_snapshot_files(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Raw files as a stream, each read whole and once, while they land in ``folder``."""
+    reader = spark.readStream.option("maxFilesPerTrigger", max_files) if max_files else spark.readStream
+    return _as_deliveries(reader.text(folder, wholetext=True, recursiveFileLookup=True))
+
+
+def _as_deliveries(raw: DataFrame) -> DataFrame:
     return raw.select(
         F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")).alias("doc_id"),
         F.col("_metadata.file_path").alias("object_name"),
@@ -59,7 +68,8 @@ def latest_deliveries(docs: DataFrame, usable_first: bool = False) -> DataFrame:
     """
     again = written(docs.groupBy("object_name").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("object_name"),
                     "repeated-files")
-    usable = is_usable(entries_of(F.col("body"), "string")) if usable_first else F.lit(True)
+    entries = F.col("_entries") if "_entries" in docs.columns else entries_of(F.col("body"), "string")
+    usable = is_usable(entries) if usable_first else F.lit(True)
     judged = docs.join(again, "object_name", "left_semi").select("doc_id", "object_name", "received_at", usable.alias("usable"))
     best_first = Window.partitionBy("object_name").orderBy(F.desc("usable"), F.desc("received_at"), F.desc("doc_id"))
     superseded = judged.withColumn("kept", F.first("doc_id").over(best_first)).where("doc_id != kept").select("doc_id")
@@ -99,6 +109,20 @@ def triage_documents(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def rejected_city_records(docs: DataFrame) -> DataFrame:
+    """The city records that loading rejects, with the document that each came in.
+
+    These are the values of usable documents that aren't objects or are empty ones: ``doc_id,
+    object_name, snapshot_date, location_id, kind, value``, with the value of a text only.  The
+    document's other cities are loaded.  Every delivery counts.
+    """
+    records = parse_documents(docs).where(is_usable(F.col("_entries"))).select(
+        "doc_id", "object_name", snapshot_date_of(F.col("object_name")).alias("snapshot_date"), F.explode("_entries").alias("location_id", "record"))
+    return (records.where(~is_nonempty_object(F.col("record")))
+            .select("doc_id", "object_name", "snapshot_date", "location_id", json_kind(F.col("record")).alias("kind"),
+                    text_of(F.col("record")).alias("value")))
+
+
 def quarantine_documents(docs: DataFrame, path: str, fail_on_bad: bool = False) -> DataFrame:
     """Write every document that isn't ok under ``path``, unchanged and with the reason; return what was written.
 

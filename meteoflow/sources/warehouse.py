@@ -1,20 +1,17 @@
-"""Warehouse tables on plain Parquet folders: creation, schema evolution, keyed replacement
-of whole days with a commit log, and atomic publishing.
+"""Warehouse tables in Spark's catalog: schema, keyed replacement of days, and publishing.
 
-A table kept by day is a folder with one partition per ``date`` and its schema in
-``_schema.json``, so columns added by a later batch stay although older files lack them.
+A table kept by day has one partition per ``date``.  Parquet has no MERGE, so the new content of
+the days that a batch touches is written to a fresh folder, and then the catalog's partitions of
+just these days are pointed at it.  Files of other days stay as they are, readers see a day's old
+or its new content, and repeating the last step changes nothing.
 
-Parquet has no MERGE, so a keyed replacement rewrites the days that a batch touches.  Their
-new content is written to a fresh folder first and then put over exactly those partitions.
-With a commit log, the fresh folder is noted before the table is changed: a run that stops
-in the middle is finished from that folder and never merges the same batch twice.
+The finished batches of a table are listed in another one, ``<table>_batches``.  A batch is
+listed before the table changes, so a load that stops in the middle goes on from the written days.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import json
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,91 +22,38 @@ from meteoflow.operators.merge import DAY_KEYS, upsert
 from meteoflow.operators.spec import TableSpec
 from meteoflow.session import scratch_path, written
 
-SCHEMA_FILE = "_schema.json"
+Days = dict[_dt.date | None, str]
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+def _columns(schema: T.StructType) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _hadoop_fs(spark, path)
-    return bool(fs.exists(hpath))
+def _partition(day: _dt.date | None, column: str = "date") -> str:
+    value = "null" if day is None else f"DATE'{day}'"
+    return f"PARTITION ({column} = {value})"
 
 
-def _read_json(spark: SparkSession, path: str):
-    """The content of a small JSON file, or None if there is none."""
-    fs, hpath = _hadoop_fs(spark, path)
-    if not fs.exists(hpath):
-        return None
-    stream = fs.open(hpath)
-    try:
-        return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-    finally:
-        stream.close()
+def create_day_table(spark: SparkSession, name: str, schema: T.StructType, column: str = "date") -> None:
+    """Create an empty table kept by day, if there is none of this name."""
+    if not spark.catalog.tableExists(name):
+        spark.sql(f"CREATE TABLE {name} ({_columns(schema)}) USING parquet PARTITIONED BY ({column}) LOCATION '{scratch_path(spark, name)}'")
 
 
-def _write_json(spark: SparkSession, path: str, content) -> None:
-    """Write a small JSON file under a temporary name, then rename it."""
-    folder, name = path.rsplit("/", 1)
-    fs, target = _hadoop_fs(spark, path)
-    part = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_part-{uuid.uuid4().hex}")
-    out = fs.create(part, True)
-    out.write(bytearray(json.dumps(content, default=str).encode("utf-8")))
-    out.close()
-    if not fs.rename(part, target):
-        raise OSError(f"could not write {name} in {folder}")
-
-
-def _keep_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Note the table's schema; each version is a file of its own and the highest counts."""
-    version = len(_schema_versions(spark, path)) + 1
-    _write_json(spark, f"{path}/{SCHEMA_FILE}.{version:06d}", json.loads(schema.json()))
-
-
-def _schema_versions(spark: SparkSession, path: str) -> list[str]:
-    fs, hpath = _hadoop_fs(spark, path)
-    names = [st.getPath().getName() for st in fs.listStatus(hpath)] if fs.exists(hpath) else []
-    return sorted(n for n in names if n.startswith(SCHEMA_FILE))
-
-
-def day_table_schema(spark: SparkSession, path: str) -> T.StructType:
-    return T.StructType.fromJson(_read_json(spark, f"{path}/{_schema_versions(spark, path)[-1]}"))
-
-
-def read_day_table(spark: SparkSession, path: str) -> DataFrame:
-    """A table kept by day, with the schema noted beside its files."""
-    schema = day_table_schema(spark, path)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-
-
-def create_day_table(spark: SparkSession, path: str, rows: DataFrame, partition_col: str = "date") -> None:
-    """Store ``rows`` as a table kept by day, unless there is one at ``path``."""
-    if _schema_versions(spark, path):
-        return
-    _write_days(rows, path, partition_col)
-    _keep_schema(spark, path, rows.schema)
-
-
-def _write_days(rows: DataFrame, path: str, partition_col: str) -> None:
-    # Rebalancing gives a day few files and splits a day that is too large for one task.
-    (rows.hint("rebalance", F.col(partition_col)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
-
-
-def create_table_from_spec(spark: SparkSession, path: str, spec: TableSpec, partition_col: str = "date") -> None:
-    """Create an empty table kept by day with the spec's columns and types, if absent."""
-    create_day_table(spark, path, spark.createDataFrame([], spec.schema_ddl()), partition_col)
+def create_table_from_spec(spark: SparkSession, name: str, spec: TableSpec) -> None:
+    """Create an empty table with the spec's columns and types, if absent: kept by day if it has a date."""
+    schema = spark.createDataFrame([], spec.schema_ddl()).schema
+    if "date" in schema.names:
+        create_day_table(spark, name, schema)
+    elif not spark.catalog.tableExists(name):
+        publish_table(spark.createDataFrame([], schema), name)
 
 
 def evolve_schema(target: T.StructType, batch: T.StructType) -> T.StructType:
     """Target columns keep their position and (spec) type; batch-only columns are appended
     in batch order with the batch type; nothing is dropped."""
     names = {f.name for f in target.fields}
-    extra = [f for f in batch.fields if f.name not in names]
-    return T.StructType(list(target.fields) + extra)
+    return T.StructType(list(target.fields) + [f for f in batch.fields if f.name not in names])
 
 
 def schema_rows(schema: T.StructType) -> list[tuple[int, str, str]]:
@@ -119,107 +63,126 @@ def schema_rows(schema: T.StructType) -> list[tuple[int, str, str]]:
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Cast ``df`` to ``schema``: missing columns become NULL, extra ones are dropped."""
     have = set(df.columns)
-    return df.select(*[
-        (F.col(f.name).cast(f.dataType) if f.name in have else F.lit(None).cast(f.dataType)).alias(f.name)
-        for f in schema.fields])
+    return df.select(*[(F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def stage_days(spark: SparkSession, table_path: str, batch: DataFrame, staging_root: str,
-               merge: Callable[[DataFrame, DataFrame], DataFrame], partition_col: str = "date") -> str:
-    """Write the new content of every day that ``batch`` touches to a fresh folder.
+def write_days(rows: DataFrame, column: str = "date") -> Days:
+    """Write rows with one folder per day below a fresh one, and return the folders.
+
+    Rebalancing gives a day few files and splits a day that is too large for one task.  The list
+    of days that reaches the driver is bounded by the calendar.
+    """
+    spark, folder = rows.sparkSession, scratch_path(rows.sparkSession, "days")
+    rows.hint("rebalance", F.col(column)).write.partitionBy(column).parquet(folder)
+    days = spark.read.schema(rows.schema).parquet(folder).select(column).distinct().collect()
+    return {day: f"{folder}/{column}={'__HIVE_DEFAULT_PARTITION__' if day is None else day}" for day, in days}
+
+
+def point_days(spark: SparkSession, name: str, days: Days) -> None:
+    """Let the table read these days from their folders, whatever it had for them."""
+    if days:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS " + " ".join(f"{_partition(day)} LOCATION '{path}'" for day, path in days.items()))
+        for day, path in days.items():
+            spark.sql(f"ALTER TABLE {name} {_partition(day)} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+
+
+def store_days(rows: DataFrame, name: str) -> None:
+    """Store rows as a new table kept by day, if there is none of this name."""
+    if not rows.sparkSession.catalog.tableExists(name):
+        days = write_days(rows)
+        create_day_table(rows.sparkSession, name, rows.schema)
+        point_days(rows.sparkSession, name, days)
+
+
+def copy_day_table(spark: SparkSession, source: str, name: str) -> None:
+    """Make ``name`` a table of its own over the files that ``source`` has now; no row is copied."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"DROP TABLE IF EXISTS {name}_batches")
+    create_day_table(spark, name, spark.table(source).schema)
+    folders = spark.table(source).groupBy("date").agg(F.min("_metadata.file_path")).collect()
+    point_days(spark, name, {day: path.rsplit("/", 1)[0] for day, path in folders})
+
+
+def merged_days(spark: SparkSession, name: str, batch: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame] = upsert) -> Days:
+    """Write the new content of every day that ``batch`` touches and return the folders.
 
     Only those days are read (the NULL day too if the batch has such rows).  ``merge`` takes
-    the stored rows of these days and the batch.  The list of days that reaches the driver
-    is bounded by the calendar.  Columns that only the batch has are added to the table.
+    the stored rows of these days and the batch.  Columns that only the batch has are added.
     """
     batch = written(batch, "batch")
-    target = read_day_table(spark, table_path)
-    schema = evolve_schema(target.schema, batch.schema)
-    if len(schema) > len(target.schema):
-        _keep_schema(spark, table_path, schema)
-    days = [r[0] for r in batch.select(partition_col).distinct().collect()]
-    touched = F.col(partition_col).isin([d for d in days if d is not None])
-    if None in days:
-        touched = touched | F.col(partition_col).isNull()
-    merged = merge(conform(target.where(touched), schema), conform(batch, schema))
-    staged = f"{staging_root}/days-{uuid.uuid4().hex[:12]}"
-    _write_days(merged.select(*schema.fieldNames()), staged, partition_col)
-    return staged
-
-
-def put_days(spark: SparkSession, table_path: str, staged: str, partition_col: str = "date") -> None:
-    """Put staged days over the table's.  Doing it again gives the same table."""
-    schema = day_table_schema(spark, table_path)
-    _write_days(spark.read.schema(schema).parquet(staged), table_path, partition_col)
-
-
-def replace_day_partitions(spark: SparkSession, table_path: str, batch: DataFrame, staging_root: str,
-                           keys: Sequence[str] = DAY_KEYS, partition_col: str = "date") -> None:
+    added = [f for f in batch.schema.fields if f.name not in spark.table(name).columns]
+    if added:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_columns(T.StructType(added))})")
+    table = spark.table(name)
+    days = [day for day, in batch.select("date").distinct().collect()]
+    touched = F.col("date").isin([day for day in days if day is not None])
+    stored = table.where(touched | F.col("date").isNull() if None in days else touched)
+    return write_days(merge(stored, conform(batch, table.schema)).select(*table.columns))
+
+
+def replace_days(spark: SparkSession, name: str, batch: DataFrame, keys: Sequence[str] = DAY_KEYS) -> None:
     """Keyed delete-and-insert of ``batch`` that rewrites only the days it touches."""
-    put_days(spark, table_path, stage_days(spark, table_path, batch, staging_root,
-                                           lambda old, new: upsert(old, new, keys), partition_col), partition_col)
+    point_days(spark, name, merged_days(spark, name, batch, lambda old, new: upsert(old, new, keys)))
 
 
-def apply_once(spark: SparkSession, table_path: str, log_path: str, label: str, stage: Callable[[], str]) -> bool:
-    """Apply one labelled batch exactly once, whatever run stopped where.
+def apply_once(spark: SparkSession, name: str, label: str, merged: Callable[[], Days]) -> bool:
+    """Apply one labelled batch exactly once, whatever run stopped where.  False for a finished batch.
 
-    ``stage`` writes the touched days and returns their folder, which is noted before the
-    table changes.  A later run puts the noted folder over the table again instead of merging
-    the batch into a table that may hold part of it.  Returns False for a committed batch.
+    ``merged`` writes the touched days.  Their folders are listed before the table changes; a
+    later run then points the table at them again instead of merging the batch a second time.
     """
-    if path_exists(spark, f"{log_path}/{label}.done"):
+    log = f"{name}_batches"
+    if not spark.catalog.tableExists(log):
+        spark.sql(f"CREATE TABLE {log} (label string, done boolean, days array<struct<day: date, path: string>>) USING parquet "
+                  f"LOCATION '{scratch_path(spark, log)}'")
+
+    def note(done: bool, days: Days) -> None:
+        spark.createDataFrame([(label, done, [*days.items()])], spark.table(log).schema).coalesce(1).write.insertInto(log)
+
+    noted = {row["done"]: {x["day"]: x["path"] for x in row["days"]} for row in spark.table(log).where(F.col("label") == label).collect()}
+    if True in noted:
         return False
-    noted = _read_json(spark, f"{log_path}/{label}.staged")
-    if noted is None:
-        noted = {"folder": stage()}
-        _write_json(spark, f"{log_path}/{label}.staged", noted)
-    put_days(spark, table_path, noted["folder"])
-    _write_json(spark, f"{log_path}/{label}.done", noted)
+    if not noted:
+        noted[False] = merged()
+        note(False, noted[False])
+    point_days(spark, name, noted[False])
+    note(True, {})
     return True
 
 
-def load_batches(spark: SparkSession, table_path: str, staged: DataFrame, typer, load_dt: _dt.datetime,
-                 staging_root: str, log_path: str, keys: Sequence[str] = DAY_KEYS,
-                 order_col: str = "snapshot_date", stop_after=None) -> list[str]:
-    """Apply staged batches one snapshot day at a time, in ascending order.  A committed day
+def load_batches(spark: SparkSession, name: str, staged: DataFrame, typer, load_dt: _dt.datetime,
+                 keys: Sequence[str] = DAY_KEYS, order_col: str = "snapshot_date", stop_after=None) -> list[str]:
+    """Apply staged batches one snapshot day at a time, in ascending order.  A finished day
     is never replayed, so a restarted load continues where it stopped.
 
-    ``stop_after`` ends the run after committing that day.  Returns the days applied.
+    ``stop_after`` ends the run after that day.  Returns the days applied.
     """
     applied = []
     for day in sorted(str(r[0]) for r in staged.select(order_col).distinct().collect()):
-        rows = staged.where(F.col(order_col).cast("string") == day).dropDuplicates()
-        if apply_once(spark, table_path, log_path, day, lambda: stage_days(
-                spark, table_path, typer(rows, load_dt, keep_snapshot=False), staging_root,
-                lambda old, new: upsert(old, new, keys))):
+        rows = typer(staged.where(F.col(order_col).cast("string") == day).dropDuplicates(), load_dt, keep_snapshot=False)
+        if apply_once(spark, name, day, lambda: merged_days(spark, name, rows, lambda old, new: upsert(old, new, keys))):
             applied.append(day)
         if day == str(stop_after):
             break
     return applied
 
 
-def publish_table(spark: SparkSession, df: DataFrame, name: str, root: str) -> str:
-    """Publish a fully rebuilt table under a catalog name.
+def publish_table(df: DataFrame, name: str) -> DataFrame:
+    """Publish a fully rebuilt table under a catalog name and read it.
 
-    Each publish writes a new version folder and then repoints the table at it in one
-    catalog operation, so readers see the old or the new content, never a partial write.
+    The rows are written to a fresh folder first, then the name is pointed at it, so readers
+    see the old or the new content, never a partial write, and ``df`` may read the old one.
     """
-    version = f"{root.rstrip('/')}/{name}/v-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(version)
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
+    spark, folder = df.sparkSession, scratch_path(df.sparkSession, name)
+    df.write.parquet(folder)
+    if spark.catalog.tableExists(name) and _columns(spark.table(name).schema) == _columns(df.schema):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
         spark.catalog.refreshTable(name)
-    else:
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{version}'")
-    return version
-
-
-def publish(df: DataFrame, name: str) -> DataFrame:
-    """Publish ``df`` under ``name`` and a suffix of the run, and read the table."""
-    root = scratch_path(df.sparkSession, "published")
-    table = f"{name}_{root.rsplit('-', 1)[-1]}"
-    publish_table(df.sparkSession, df, table, root)
-    return df.sparkSession.table(table)
+    else:  # the columns changed; the files of the old table stay
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} ({_columns(df.schema)}) USING parquet LOCATION '{folder}'")
+    return spark.table(name)
 
 
 def publish_view(df: DataFrame, name: str) -> None:

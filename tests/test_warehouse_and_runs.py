@@ -4,13 +4,15 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from meteoflow.operators.spec import ColumnSpec, TableSpec
 from meteoflow.operators.weather_specs import SPECS
 from meteoflow.plans import history
-from meteoflow.plans.daily import backfill, run_day
+from meteoflow.jobs.streams import start_from_folder
+from meteoflow.plans.daily import backfill, catch_up, run_day
 from meteoflow.sources import warehouse as W
+from meteoflow.sources.snapshots import rejected_city_records, stream_snapshot_files, triage_documents
+from meteoflow.sources.tables import read_table
 from meteoflow.streaming import ingest
 
 DAY = dt.date(2025, 6, 20)
@@ -32,85 +34,155 @@ def delivery(number, name, body):
     return number, f"raw/weather_data_{name}.json", NOW + dt.timedelta(minutes=number), body
 
 
-def empty_l0(spark):
-    return {f"l0_{name}": spark.createDataFrame([], spec.schema_ddl()) for name, spec in SPECS.items()}
+@pytest.fixture
+def database(spark):
+    spark.sql("CREATE DATABASE made_up")
+    yield "made_up"
+    spark.sql("DROP DATABASE made_up CASCADE")
 
 
 def content(df, *columns):
     return sorted((tuple(r) for r in df.select(*columns or df.columns).collect()), key=repr)
 
 
-def test_created_table_is_readable_and_keeps_added_columns(spark, tmp_path):
-    path, staging = f"{tmp_path}/t", f"{tmp_path}/s"
-    W.create_table_from_spec(spark, path, TableSpec("t", (ColumnSpec("location_id", "city_key", "STRING"), ColumnSpec("date", "x", "DATE"))))
-    assert W.read_day_table(spark, path).collect() == []
-    W.replace_day_partitions(spark, path, spark.createDataFrame([("a", DAY, 1), ("b", None, 2)], ROWS), staging)
-    W.replace_day_partitions(spark, path, spark.createDataFrame([("c", DAY)], "location_id string, date date"), staging)
-    assert content(W.read_day_table(spark, path)) == [("a", DAY, 1), ("b", None, 2), ("c", DAY, None)]
+def files_of(spark, table, where="true"):
+    """Path and time of each file that the table reads."""
+    return {tuple(r) for r in spark.table(table).where(where).select("_metadata.file_path", "_metadata.file_modification_time").collect()}
+
+
+def test_a_load_touches_only_its_days_and_keeps_added_columns(spark, database):
+    table = f"{database}.t"
+    W.create_table_from_spec(spark, table, TableSpec("t", (ColumnSpec("location_id", "city_key", "STRING"), ColumnSpec("date", "x", "DATE"))))
+    assert spark.table(table).collect() == []
+    W.replace_days(spark, table, spark.createDataFrame([("a", DAY, 1), ("b", None, 2), ("c", DAY - dt.timedelta(1), 4)], ROWS))
+    other_days, before = "date IS NULL OR date < '2025-06-20'", files_of(spark, table)
+    kept = files_of(spark, table, other_days)
+    W.copy_day_table(spark, table, f"{database}.copy")
+    W.replace_days(spark, table, spark.createDataFrame([("c", DAY)], "location_id string, date date"))
+    assert files_of(spark, table, other_days) == kept and len(kept) == 2
+    rows = [("a", 1, DAY), ("b", 2, None), ("c", 4, DAY - dt.timedelta(1))]
+    assert content(spark.table(table)) == sorted([*rows, ("c", None, DAY)], key=repr)
+    assert content(spark.table(f"{database}.copy")) == sorted(rows, key=repr) and files_of(spark, f"{database}.copy") == before
 
 
 @pytest.mark.parametrize("stop", ["before", "during", "after"])
-def test_stopped_load_is_finished_once(spark, tmp_path, monkeypatch, stop):
-    path, log = f"{tmp_path}/t", f"{tmp_path}/log"
-    W.create_day_table(spark, path, spark.createDataFrame([("a", DAY, 0), ("b", DAY, 0), ("a", None, 0)], ROWS))
+def test_stopped_load_is_finished_once(spark, database, monkeypatch, stop):
+    table = f"{database}.t"
+    W.store_days(spark.createDataFrame([("a", DAY, 0), ("b", DAY, 0), ("a", None, 0)], ROWS), table)
     batch = spark.createDataFrame([("a", DAY, 1), ("a", DAY, 2), ("a", None, 3)], ROWS)
 
     def load():
-        return W.apply_once(spark, path, log, "day", lambda: W.stage_days(spark, path, batch, f"{tmp_path}/s", W.upsert))
+        return W.apply_once(spark, table, "day", lambda: W.merged_days(spark, table, batch))
 
-    put = W.put_days
+    point = W.point_days
 
-    def stopped(spark, table, staged):
-        if stop == "during":
-            (spark.read.schema(ROWS).parquet(staged).where("date IS NULL").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(table))
-        if stop == "after":
-            put(spark, table, staged)
+    def stopped(spark, name, days):
+        point(spark, name, {day: path for day, path in days.items() if stop == "after" or stop == "during" and day})
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch:
-        patch.setattr(W, "put_days", stopped)
+        patch.setattr(W, "point_days", stopped)
         with pytest.raises(KeyboardInterrupt):
             load()
     assert load() and not load()
-    assert content(W.read_day_table(spark, path)) == [("a", None, 0), ("a", None, 3), ("a", DAY, 1), ("a", DAY, 2), ("b", DAY, 0)]
+    assert content(spark.table(table), "location_id", "date", "v") == [("a", None, 0), ("a", None, 3), ("a", DAY, 1), ("a", DAY, 2), ("b", DAY, 0)]
+
 
+def test_published_table_keeps_its_name_when_columns_change(spark, database):
+    first = W.publish_table(spark.createDataFrame([(1,)], "a int"), f"{database}.p")
+    assert content(W.publish_table(first.selectExpr("a + 1 AS a"), f"{database}.p")) == [(2,)]
+    W.publish_table(spark.table(f"{database}.p").selectExpr("cast(a AS string) AS a", "3 AS b"), f"{database}.p")
+    assert content(spark.table(f"{database}.p")) == [("2", 3)]
 
-def test_stream_gives_one_result_in_every_order(spark, tmp_path):
-    # A cut delivery and its repair, a repeated delivery, two feeds of one day and an older snapshot.
-    docs = [delivery(1, "2025-06-20_a", '{"x": {'), delivery(2, "2025-06-20_a", json.dumps({"x": city(30.0)})),
+
+def test_stream_gives_one_result_in_every_order(spark, database, tmp_path):
+    # A cut delivery and its repair, a changed delivery, two feeds of one day and an older snapshot.
+    docs = [delivery(1, "2025-06-20_a", '{"x": {'), delivery(2, "2025-06-20_a", json.dumps({"x": city(33.0)})),
             delivery(3, "2025-06-20_a", json.dumps({"x": city(30.0)})), delivery(4, "2025-06-20_b", json.dumps({"x": city(30.0)})),
             delivery(5, "2025-06-19_a", json.dumps({"x": city(28.0, days=("2025-06-19", "2025-06-20", "soon"))}))]
     initial = spark.createDataFrame([("x", DAY), ("y", DAY)], "location_id string, date date")
-    initial = empty_l0(spark)["l0_forecast"].unionByName(initial, allowMissingColumns=True)
-    columns = ["location_id", "date", "maxtemp_c"]
-    want = content(backfill(spark.createDataFrame(docs, DOCS), initial, "forecast", DAY - dt.timedelta(1), DAY, "b", NOW), *columns)
+    initial = spark.createDataFrame([], SPECS["forecast"].schema_ddl()).unionByName(initial, allowMissingColumns=True)
+    columns, table = ["location_id", "date", "maxtemp_c"], f"{database}.filled"
+    W.store_days(initial, table)
+    want = content(backfill(spark.createDataFrame(docs, DOCS), table, "forecast", DAY - dt.timedelta(1), DAY, "b", NOW, f"{tmp_path}/b"), *columns)
     assert len(want) == 7
-    for number, order in enumerate((docs, docs[::-1])):
-        root = f"{tmp_path}/{number}"
-        W.create_day_table(spark, f"{root}/table", initial.withColumns({
-            "snapshot_date": F.lit(ingest.INITIAL_SNAPSHOT).cast("date"), "object_name": F.lit(None).cast("string")}))
-        for epoch, doc in enumerate(order):
+    for number, batches in enumerate(([[x] for x in docs], [[x] for x in docs[::-1]], [docs[:2], docs[2:]])):
+        table = f"{database}.streamed_{number}"
+        W.store_days(ingest.with_state(initial), table)
+        for epoch, batch in enumerate(batches):
             for _ in range(1 + (epoch == 1)):  # one micro-batch is replayed
-                ingest.merge_epoch(spark, spark.createDataFrame([doc], DOCS), epoch, root, "b", NOW)
-        assert content(ingest.current_table(spark, root), *columns) == want
-
-
-def test_daily_run_reaches_the_digest_or_stops_at_the_gate(spark, tmp_path):
-    docs = [delivery(1, "2025-06-20_a", json.dumps({"x": city(36.5)})), delivery(2, "2025-06-20_b", json.dumps({"y": city(30.0)})),
-            delivery(3, "2025-06-20_c", "[]")]
-    clean = run_day(spark, spark.createDataFrame(docs, DOCS), empty_l0(spark), {}, DAY, NOW, "b", f"{tmp_path}/clean")
-    assert clean.stopped_at is None and {r.status for r in clean.checks.collect()} == {"pass"}
-    assert {name: mart.count() for name, mart in clean.marts.items()} == {
+                ingest.merge_epoch(spark, spark.createDataFrame(batch, DOCS), epoch, table, f"{tmp_path}/{number}", "b", NOW)
+        assert content(ingest.current_table(spark, table), *columns) == want
+
+
+def test_files_dropped_into_a_folder_reach_the_table_once(spark, database, tmp_path):
+    initial, folder, table = spark.createDataFrame([], SPECS["forecast"].schema_ddl()), tmp_path / "raw", f"{database}.live"
+    folder.mkdir()
+    for number in range(3):
+        if number < 2:
+            (folder / f"weather_data_2025-06-2{number}.json").write_text(json.dumps({f"city {number}": city(30.0, days=(f"2025-06-2{number}",))}, indent=1))
+        files = stream_snapshot_files(spark, str(folder))
+        ingest.start_ingest(spark, files, table, initial, "b", NOW, f"{tmp_path}/state").awaitTermination()
+        rows = content(ingest.current_table(spark, table), "location_id", "date")
+        assert rows == [(f"city {i}", DAY + dt.timedelta(i)) for i in range(min(number, 1) + 1)]
+    assert spark.table(f"{table}_batches").where("done").count() == 2
+
+
+def test_daily_runs_go_on_from_what_the_last_one_stored(spark, database, tmp_path):
+    docs = [delivery(1, "2025-06-20_a", json.dumps({"x": city(36.5), "bad": "no data"})), delivery(2, "2025-06-20_b", json.dumps({"y": city(30.0)})),
+            delivery(3, "2025-06-20_c", "[]"), delivery(4, "2025-06-22", json.dumps({"x": city(38.5, "2025-06-22", ("2025-06-22",))}))]
+    documents = spark.createDataFrame(docs, DOCS)
+    first = run_day(spark, documents, database, DAY, NOW, "b", f"{tmp_path}/run")
+    assert first.stopped_at is None and {r.status for r in first.checks.collect()} == {"pass"}
+    assert {name: mart.count() for name, mart in first.marts.items()} == {
         "mart_temperature_stats": 2, "mart_highest_temperature": 2, "mart_temperature_comparison": 4,
         "mart_weather_alerts": 2, "mart_city_temperature_comparison": 1}
-    assert "36.5°C" in clean.message.first().message
-    assert spark.read.parquet(f"{tmp_path}/clean/quarantine").select("doc_id", "reason").collect() == [(3, "malformed")]
-    strict = run_day(spark, spark.createDataFrame([delivery(1, "2025-06-20", json.dumps({"x": city(61.0) | {"current": {}}}))], DOCS),
-                     empty_l0(spark), {}, DAY, NOW, "b", f"{tmp_path}/strict")
+    assert "36.5°C" in first.message.first().message
+    assert spark.read.parquet(f"{tmp_path}/run/quarantine").select("doc_id", "reason").orderBy("doc_id").collect() == [(1, "bad_record"), (3, "malformed")]
+    assert content(spark.read.parquet(f"{tmp_path}/run/rejected"), "doc_id", "location_id", "kind", "value") == [
+        (1, "bad", "string", "no data")]
+    kept = files_of(spark, f"{database}.l0_forecast")
+    second = run_day(spark, documents, database, DAY + dt.timedelta(2), NOW + dt.timedelta(2), "c", f"{tmp_path}/run")
+    assert second.stopped_at is None and kept < files_of(spark, f"{database}.l0_forecast")
+    assert content(spark.table(f"{database}.mart_weather_alerts"), "location_id", "date", "load_process_dt") == [
+        ("x", DAY, NOW), ("x", DAY + dt.timedelta(1), NOW), ("x", DAY + dt.timedelta(2), NOW + dt.timedelta(2))]
+    assert spark.table(f"{database}.mart_temperature_stats").count() == 3
+
+
+def test_rejected_city_records(spark):
+    bodies = ['{"a": "é\\n", "b": null, "c": [1], "d": 2, "e": false, "f": {}, "g": {"x": 1}}', '{"a": 1, "a": {"x": 1}, "A": 3}',
+              '{"api_error": 404, "a": 1}', '{"a": 1', "[1]", "{}", None]
+    docs = spark.createDataFrame([delivery(i, "2025-06-20", body) for i, body in enumerate(bodies)], DOCS)
+    rows = content(rejected_city_records(docs), "doc_id", "snapshot_date", "location_id", "kind", "value")
+    assert rows == sorted([(0, DAY, "a", "string", "é\n"), (0, DAY, "b", "null", None), (0, DAY, "c", "array", None), (0, DAY, "d", "number", None),
+                           (0, DAY, "e", "boolean", None), (0, DAY, "f", "object", None), (1, DAY, "A", "number", None)], key=repr)
+    labels = {r.doc_id: r.status for r in triage_documents(docs).collect()}
+    assert labels == {0: "bad_record", 1: "bad_record", 2: "api_error", 3: "malformed", 4: "malformed", 5: "empty", 6: "missing"}
+
+
+@pytest.mark.parametrize("body, status", [
+    ('{"a": {"x": 1, "x": 2}}', "ok"), ('{"a": {"x": 1}, "a": {"x": 2}}', "ok"), ('{"a": {"x": 1}}] junk', "malformed"), ("{'a': {'x': 1}}", "malformed"),
+    ('{"a": {"x": 1}} {"b": {"x": 1}}', "malformed"), ('{"a": {"x": 1}}, {"b": {"x": 1}}', "malformed"), ('{"a": {"x": 1}}}', "malformed")])
+def test_only_one_complete_object_is_accepted(spark, body, status):
+    assert triage_documents(spark.createDataFrame([delivery(1, "2025-06-20", body)], DOCS)).first().status == status
+
+
+def test_daily_run_stops_at_the_gate(spark, database, tmp_path):
+    docs = spark.createDataFrame([delivery(1, "2025-06-20", json.dumps({"x": city(61.0) | {"current": {}}}))], DOCS)
+    strict = run_day(spark, docs, database, DAY, NOW, "b", f"{tmp_path}/strict")
     assert strict.stopped_at == "l0" and not strict.marts and strict.l0["l0_current"].count() == 1
 
 
+def test_catching_up_after_a_stop_gives_the_same_alerts(spark, sf_small):
+    def caught_up(stops):
+        start_from_folder(spark, sf_small, "caught_up", ("l0_forecast", "mart_temperature_stats", "mart_weather_alerts"))
+        for stop in stops:
+            alerts = catch_up(spark, read_table(spark, sf_small, "stage_forecast").where("snapshot_date < '2025-06-03'"), "caught_up", lambda: NOW, stop)
+        return content(alerts)
+
+    assert caught_up([None]) == caught_up(["2025-05-31", None])
+
+
 def test_forecast_accuracy(spark):
     forecasts = spark.createDataFrame([("a", DAY, DAY - dt.timedelta(2), 20.0), ("a", DAY, DAY - dt.timedelta(2), 26.0), ("a", DAY, DAY, None),
                                        ("b", DAY, DAY, 9.0)], "location_id string, date date, snapshot_date date, avgtemp_c double")
