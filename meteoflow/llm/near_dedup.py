@@ -21,8 +21,9 @@ from meteoflow.llm.workers import kept
 #: just within the default similarity, nine pairs in ten then share a sketch; of closer ones more.
 RUN, SKETCHES, MINIMA = 5, 64, 2
 #: Texts of a block; two blocks of a bucket are compared by one task.
-BLOCK = 64
+BLOCK = 512
 SEEDS = mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64))[:, None]
+FACTORS, LARGEST = SEEDS | np.uint64(1), np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
 def words_of(text: str, codes: WordCodes) -> np.ndarray:
@@ -39,10 +40,13 @@ def order_sketches(words: np.ndarray) -> np.ndarray:
         place = np.arange(len(runs))
         count = place - np.maximum.accumulate(np.where(same, 0, place))
         runs[order] += count.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    hashes = mixed(runs[None, :] ^ SEEDS)
+    hashes = runs[None, :] * FACTORS  # the runs are well mixed, so an odd factor orders them anew
     if len(runs) > MINIMA:
-        at = np.sort(np.argpartition(hashes, MINIMA, axis=1)[:, :MINIMA], axis=1)
-        hashes = np.take_along_axis(hashes, at, 1)
+        rows, left, at = np.arange(len(hashes)), hashes.copy(), []
+        for _ in range(MINIMA):
+            at.append(left.argmin(axis=1))
+            left[rows, at[-1]] = LARGEST
+        hashes = np.take_along_axis(hashes, np.sort(np.column_stack(at), axis=1), 1)
     out = SEEDS[:, 0].copy()
     for column in hashes.T:
         out = mixed(out * np.uint64(0x9E3779B97F4A7C15) + column)
