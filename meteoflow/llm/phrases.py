@@ -27,11 +27,11 @@ from meteoflow.llm.word_codes import mixed, windows
 
 LONGEST = 4
 #: Shards that are mined apart.
-SHARDS = 4
+SHARDS = 2
 #: Frequent phrases are passed on as bits set by their hashes, in a map of this fixed size.
 MAP_BITS = 26
 #: Bytes of text hashed at a time, and held before its phrases are counted and sent on.
-CHUNK, HELD = 1 << 20, 6 << 20
+CHUNK, HELD = 1 << 20, 5 << 20
 
 ENDS_PIECE = re.compile(rb"[.,;:!?\x0A-\x0D]")
 KIND = np.array([1 if b in b" \t" else 2 if ENDS_PIECE.match(bytes([b])) else 0 for b in range(256)], np.int8)
@@ -93,7 +93,7 @@ def cut(text: bytes):
 def held_texts(batches):
     """Lists of (lang, text) parts that together have about ``HELD`` bytes."""
     held, size = [], 0
-    for batch in batches:
+    for batch in (part for whole in batches for part in (whole.slice(at, 500) for at in range(0, len(whole), 500))):
         by_lang: dict[str, list[str]] = {}
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             by_lang.setdefault(lang, []).append(text)
@@ -116,26 +116,32 @@ def added(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def mined(texts: DataFrame, lengths: tuple[int, ...], bits: np.ndarray, known: int, support: int, slice_bits: int) -> np.ndarray:
-    """``bits`` with those set of all phrases of these lengths that some shard holds ``support`` times."""
+    """``bits`` with those set of all phrases of these lengths that some shard holds ``support`` times.
+
+    Within a slice 32 bits tell hashes apart, and a task's counts end at 65535.  Phrases that share
+    them are taken for one, which can only set more bits.
+    """
+    support = min(support, 65_535)
     shared = texts.sparkSession.sparkContext.broadcast(bits)
     width = 1 << MAP_BITS - slice_bits
 
     def count(batches):
         for held in held_texts(batches):
             found = [words.phrases(n, shared.value, known)[0] for words in (Words(text, lang) for lang, text in held) for n in lengths]
-            hashes, counts = np.unique(np.concatenate(found), return_counts=True)
-            ends = np.searchsorted(hashes >> np.uint64(64 - slice_bits), np.arange(1 << slice_bits), "right")
+            hashes, counts = np.unique(np.concatenate(found) >> np.uint64(32 - slice_bits), return_counts=True)
+            ends = np.searchsorted(hashes >> np.uint64(32), np.arange(1 << slice_bits), "right")
+            hashes, counts = hashes.astype("<u4"), np.minimum(counts, 65_535).astype("<u2")  # the low 32 bits stay
             rows = [(s, a, b) for s, (a, b) in enumerate(zip([0, *ends[:-1].tolist()], ends.tolist())) if b > a]
             yield pa.RecordBatch.from_arrays([
                 pa.array([TaskContext.get().partitionId() % SHARDS] * len(rows), pa.int32()), pa.array([s for s, _, _ in rows], pa.int32()),
                 pa.array([hashes[a:b].tobytes() for _, a, b in rows], pa.binary()),
-                pa.array([counts[a:b].astype("<u4").tobytes() for _, a, b in rows], pa.binary())], ["shard", "slice", "hashes", "counts"])
+                pa.array([counts[a:b].tobytes() for _, a, b in rows], pa.binary())], ["shard", "slice", "hashes", "counts"])
 
     def frequent(group: pa.Table) -> pa.Table:
-        hashes, counts = (np.frombuffer(b"".join(group.column(c).to_pylist()), t) for c, t in (("hashes", "<u8"), ("counts", "<u4")))
+        hashes, counts = (np.frombuffer(b"".join(group.column(c).to_pylist()), t) for c, t in (("hashes", "<u4"), ("counts", "<u2")))
         hashes, counts = added(hashes, counts.astype(np.int64))
         piece = np.zeros(width, np.uint8)
-        piece[(hashes[counts >= support] >> np.uint64(64 - MAP_BITS) & np.uint64(width - 1)).astype(np.int64)] = 1
+        piece[hashes[counts >= support] >> np.uint32(32 - MAP_BITS + slice_bits)] = 1
         packed = zlib.compress(np.packbits(piece, bitorder="little").tobytes(), 1)
         return pa.table({"slice": group.column("slice")[:1], "bits": pa.array([packed], pa.binary())})
 
@@ -188,7 +194,7 @@ def collocations(documents: DataFrame, min_count: int = 30, top: int = 2000) ->
     A phrase is left out if a longer one that holds it has at least 80% of its count.
 
     A null lang is ``und`` and a null text is empty.  Every row counts, repeated ones too.  Phrases
-    are counted by their text over all tasks, and within 6 MB of text by a 64-bit hash.
+    are counted by their text over all tasks, and within 5 MB of text by a 64-bit hash.
     """
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text != ''")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
