@@ -37,18 +37,13 @@ def stored_table(spark: SparkSession, data_dir: str, name: str, database: str) -
     return own
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a few large input splits to every core: documents are parsed row by row, so a
-    table stored as one or two files would otherwise be parsed by one or two tasks.  Input
-    that already has a split per core is left as it is (no shuffle)."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(table(spark, data_dir, DOCUMENTS).select("doc_id", "object_name", "received_at", "body"))
+def documents(spark: SparkSession, data_dir: str, rebalance: bool = True) -> DataFrame:
+    """The raw documents, dealt evenly to tasks, as parsing them costs far more than moving them.
+
+    Turn ``rebalance`` off for documents that already lie in many files of like size.
+    """
+    docs = table(spark, data_dir, DOCUMENTS).select("doc_id", "object_name", "received_at", "body")
+    return docs.hint("rebalance") if rebalance else docs
 
 
 def every_delivery_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,17 @@ def _partition(day: _dt.date | None, column: str = "date") -> str:
     return f"PARTITION ({column} = {value})"
 
 
+def forget_table(spark: SparkSession, name: str) -> None:
+    """Take a table's name out of the catalog, if it is there; its files stay.
+
+    A managed table is refused, as Spark would delete its files along with the name.
+    """
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType == "MANAGED":
+            raise ValueError(f"{name} is a managed table, which is not replaced")
+        spark.sql(f"DROP TABLE {name}")
+
+
 def create_day_table(spark: SparkSession, name: str, schema: T.StructType, column: str = "date") -> None:
     """Create an empty table kept by day, if there is none of this name."""
     if not spark.catalog.tableExists(name):
@@ -97,8 +108,8 @@ def store_days(rows: DataFrame, name: str) -> None:
 
 def copy_day_table(spark: SparkSession, source: str, name: str) -> None:
     """Make ``name`` a table of its own over the files that ``source`` has now; no row is copied."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"DROP TABLE IF EXISTS {name}_batches")
+    forget_table(spark, name)
+    forget_table(spark, f"{name}_batches")
     create_day_table(spark, name, spark.table(source).schema)
     folders = spark.table(source).groupBy("date").agg(F.min("_metadata.file_path")).collect()
     point_days(spark, name, {day: path.rsplit("/", 1)[0] for day, path in folders})
@@ -180,7 +191,7 @@ def publish_table(df: DataFrame, name: str) -> DataFrame:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
         spark.catalog.refreshTable(name)
     else:  # the columns changed; the files of the old table stay
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        forget_table(spark, name)
         spark.sql(f"CREATE TABLE {name} ({_columns(df.schema)}) USING parquet LOCATION '{folder}'")
     return spark.table(name)
 
