@@ -25,11 +25,11 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 
-#: What a rewritten form has: a long number, an at sign, or a bracketed "at" or "dot".
-CUE = re.compile(r"[0-9][0-9 ()./-]{5,}[0-9]|@|[\[(] ?(?:at|dot|\.) ?[\])]")
+#: What a rewritten form has: a long number, an at sign, a bracketed "at" or "dot", or a word between "at" and "dot".
+CUE = re.compile(r"[0-9][0-9 ()./-]{5,}[0-9]|@|[\[(] ?(?:at|dot|\.) ?[\])]| at [A-Za-z0-9-]+ dot ")
 TOKEN = re.compile(r"[A-Za-z]+|[0-9]+|\s+|.", re.S)
 #: Code points around a cue that are searched, and tokens in the longest segment.
-MARGIN, LONGEST = 40, 20
+MARGIN, LONGEST = 40, 28
 DOT, AT = r"(?: ?[\[(] ?(?:dot|\.) ?[\])] ?|\.| dot )", r"(?: ?[\[(] ?(?:at|@) ?[\])] ?|@| at )"
 LIKE_EMAIL = re.compile(rf"[A-Za-z0-9._%+-]+{AT}[A-Za-z0-9-]+(?:{DOT}[A-Za-z0-9-]+)+")
 LIKE_IP = re.compile(rf"[0-9]{{1,3}}(?:{DOT}[0-9]{{1,3}}){{3}}")
@@ -161,7 +161,7 @@ class SegmentModel:
 def rewritten(kind: str, value: str, turn: int) -> str:
     """The value in a form that the patterns miss, for the CRF to learn from."""
     if kind == "email":
-        at, dot = ((" (at) ", "."), ("[at]", "[dot]"), (" (at) ", " (dot) "), ("(at)", "."))[turn % 4]
+        at, dot = ((" (at) ", "."), ("[at]", "[dot]"), (" (at) ", " (dot) "), ("(at)", "."), (" at ", " dot "))[turn % 5]
         local, _, domain = value.partition("@")
         return local + at + domain.replace(".", dot)
     if kind == "ip":
@@ -233,7 +233,7 @@ def find_personal_data(documents: DataFrame, model: SegmentModel) -> DataFrame:
 
     ``spans`` lists ``kind:start:end`` of all spans by start, in code points with the end
     left out; ``base_sha256`` is the digest of that list for the plain spans alone.  A null
-    text counts as empty.
+    text counts as empty; repeated rows each get a row.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model.weights)
     names = ["doc_id", *(f"n_{k}" for k in KINDS), "base_sha256", "spans"]

@@ -192,6 +192,42 @@ def test_leaks_with_changed_values(small_table):
     assert rows[0, 7] is False and rows[1, 7] is True and set(rows) == {(0, 7), (1, 7)}
 
 
+def test_leaks_of_short_items_and_lists(small_table):
+    """Items without a window of plain words are found with their own values only."""
+    items = [(1, "What is 5 plus 7?"), (2, "1 + 2 = 3, 4 + 5 = 9, 6 + 1 = 7, 2 + 2 = 4"), (3, "Who was Ada?"), (4, "name the largest inland sea")]
+    filler = prose(random.Random(12), 40)
+    texts = [f"{filler} What is 5 plus 7? {filler}", f"{filler} What is 5 plus 8? {filler}", f"{filler}\n{items[1][1]}", "Who was Ada?",
+             "Name the largest inland sea!", "name the largest sea", items[1][1].replace("+", "-"), None, " ".join([filler] * 2_000) + " what is 5 plus 7"]
+    documents = small_table(list(enumerate(texts)), "doc_id long, text string")
+    found = decontaminate.leaked_items(documents, small_table(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.changed) for r in found.collect()} == {(0, 1, False), (2, 2, False), (4, 4, False), (8, 1, False)}
+    for empty in (found.limit(0).selectExpr("item_id", "'' AS text"), found.limit(0).selectExpr("doc_id", "'' AS text")):
+        docs, wanted = (documents, empty) if "item_id" in empty.columns else (empty, small_table(items, "item_id long, text string"))
+        assert decontaminate.leaked_items(docs, wanted).count() == 0
+
+
+def test_leaks_with_one_torn_value(small_table):
+    """One value that became two costs only the changed windows that hold it: by brute force over all windows."""
+    rng = random.Random(13)
+    words = [rng.choice(WORDS) if i % 5 else str(i % 3) for i in range(60)]
+    item, rows = " ".join(words), []
+    for i in range(40):
+        changed = list(words)
+        for at in rng.sample(range(0, 60, 5), rng.randint(0, 5)):
+            changed[at] = str(rng.randrange(4))
+        rows.append((i, " ".join(changed)))
+    want = {}
+    for i, text in rows:
+        pairs = [(a, b) for a, b in zip(words, text.split()) if a.isdigit()]
+        torn = {a for a, _ in pairs if len({b for x, b in pairs if x == a}) > 1}
+        good = [all(a == b for a, b in w) or not any(a in torn for a, _ in w if a.isdigit())
+                for w in (list(zip(words, text.split()))[at:at + 8] for at in range(53))]
+        if sum(good) >= 53 / 2:
+            want[i] = sum(good) / 53
+    found = decontaminate.leaked_items(small_table(rows, "doc_id long, text string"), small_table([(1, item)], "item_id long, text string"))
+    assert {r.doc_id: r.coverage for r in found.collect()} == want and 0 < len(want) < 40
+
+
 def test_quality_on_held_out_texts(small_table, spark):
     rng = random.Random(8)
     good = lambda: prose(rng, rng.randint(30, 500))
@@ -246,3 +282,42 @@ def test_personal_data(small_table):
     rows = {r.doc_id: r for r in pii.find_personal_data(documents, pii.fit(documents)).collect()}
     assert len(rows) == 153 and (rows[7].n_email, rows[7].n_ip, rows[7].n_phone, rows[901].spans) == (1, 1, 1, "")
     assert rows[900].n_email == 0 and rows[900].spans == "email:9:35,phone:44:58"
+
+
+def test_segments_by_enumeration():
+    """The best path and the gradient are those of all segmentations, listed one by one."""
+    rng = np.random.default_rng(14)
+    shape = pii.SegmentModel().weights.shape
+    for text in ("ab 555 010-2345 x", "k at m dot example", "(555) 010 2345", "a @ b"):  # made-up numbers and names
+        model = pii.SegmentModel(rng.normal(size=shape))
+        edges, spans, rows = model.lattice(text)
+        size, scores = len(edges), rows @ model.weights
+
+        def paths(at):
+            if at == size - 1:
+                yield 0.0, ()
+                return
+            for score, rest in paths(at + 1):
+                yield score, rest
+            for n, (i, j) in enumerate(spans):
+                if i == at:
+                    for score, rest in paths(j):
+                        for kind in range(len(pii.KINDS)):
+                            yield score + scores[n, kind], ((n, kind), *rest)
+
+        every = list(paths(0))
+        best = max(every)[1]
+        assert model.best(text) == [(edges[spans[n][0]], pii.KINDS[k], edges[spans[n][1]]) for n, k in best]
+        weights = np.exp([score for score, _ in every])
+        share = np.zeros(scores.shape)
+        for weight, (_, path) in zip(weights / weights.sum(), every):
+            for n, kind in path:
+                share[n, kind] += weight
+        truth = np.zeros(scores.shape)
+        assert np.allclose(model.gradient((size, spans, rows, truth)), rows.T @ (truth - share))
+
+
+def test_longest_rewritten_form_is_a_candidate():
+    for form in ("kate.lo (at) mail (dot) example (dot) com", "kate at mail dot example dot com"):  # made-up addresses
+        edges, spans, _ = pii.SegmentModel.lattice(form)
+        assert (0, len(edges) - 1) in spans
