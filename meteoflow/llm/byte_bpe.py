@@ -12,6 +12,7 @@ import json
 import os
 import re
 from array import array
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -65,23 +66,38 @@ class WordEncoder(dict):
         return (self.pack(self.ids_of(first)), *map(self.__getitem__, words))
 
 
+class CharacterForms(dict):
+    """Maps a letter's code point to the characters that stand for its bytes in the vocabulary."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.split = tokenizer.pre_tokenizer.pre_tokenize_str
+
+    def __missing__(self, code: int) -> str:
+        self[code] = self.split(chr(code))[0][0]
+        return self[code]
+
+
 class BatchEncoder:
     """Encodes many texts into one array of ids, each distinct word among them once.
 
-    Words have numbers, behind which their ids stand in one flat array.  A word of letters with a
-    punctuation mark behind it is put together from the two.  Beyond ``limit`` words all are
+    Words have numbers, behind which their ids stand in one flat array.  A word of Latin letters is
+    one pre-token and goes straight to the BPE model; punctuation behind it is another one, whose
+    ids are added.  A word at the start of a line is apart from the line before it and keeps its line
+    feed in place of a space.  All else is left to the library.  Beyond ``limit`` words all are
     forgotten and learned again as they come.
     """
 
-    MARKED = re.compile(r"[^\W\d_]+[,.;:!?]")
+    LINE_START = re.compile(r"\n(?=\S)")
 
     def __init__(self, tokenizer_json: str, dtype: str, limit: int = 800_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.whole, self.dtype, self.limit = WordEncoder(tokenizer_json, list, limit=0), dtype, limit
+        self.forms = CharacterForms(self.whole.tokenizer)
         self.forget()
 
     def forget(self) -> None:
         self.numbers: dict[str, int] = {}
+        self.marks: dict[str, list[int]] = {}
         self.ids, self.ends = array({"<u2": "H", "<u4": "I"}[self.dtype]), array("q", [0])
 
     def add(self, ids) -> int:
@@ -89,29 +105,47 @@ class BatchEncoder:
         self.ends.append(len(self.ids))
         return len(self.ends) - 2
 
+    def learn(self, words: list[str]) -> None:
+        """Give new words their numbers."""
+        numbers, marks, forms, ids, ends = self.numbers, self.marks, self.forms, self.ids, self.ends
+        tokenize, line_feed, other = self.whole.tokenizer.model.tokenize, self.whole.ids_of("\n"), []
+        for word in words:
+            core = word.rstrip(punctuation)
+            starts_line = core[:1] == "\n"
+            letters = core[1:] if starts_line else core
+            if not letters.isalpha() or not (letters.isascii() or max(letters) < "\u0250"):
+                other.append(word)
+                continue
+            known = numbers.get(core)
+            if known is None:
+                form = letters if letters.isascii() else letters.translate(forms)
+                found = [token.id for token in tokenize(form if starts_line else "Ġ" + form)]
+                ids.extend(line_feed + found if starts_line else found)
+                ends.append(len(ids))
+                known = numbers[core] = len(ends) - 2
+            if len(core) < len(word):
+                mark = word[len(core):]
+                if mark not in marks:
+                    marks[mark] = self.whole.ids_of(mark)
+                ids.extend(ids[ends[known]:ends[known + 1]])
+                ids.extend(marks[mark])
+                ends.append(len(ids))
+                numbers[word] = len(ends) - 2
+        pieces = [w if w[:1] == "\n" else " " + w for w in other]
+        for word, found in zip(other, self.whole.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
+            numbers[word] = self.add(found.ids)
+
     def numbers_of(self, words: list[str]) -> np.ndarray:
         """The words' numbers, after the new ones were encoded."""
         if len(self.ends) > self.limit:
             self.forget()
-        numbers, tokenize = self.numbers, self.whole.tokenizer.model.tokenize
-        new = [w for w in words if w not in numbers]
-        marked = [w for w in new if self.MARKED.fullmatch(w) and w[:-1].isalpha()]
-        plain = [w for w in dict.fromkeys([*{*new}.difference(marked), *(w[:-1] for w in marked)]) if w not in numbers]
-        for word in plain:
-            if word.isascii() and word.isalpha():  # one pre-token, with Ġ for the space before it
-                numbers[word] = self.add([token.id for token in tokenize("Ġ" + word)])
-        plain = [w for w in plain if w not in numbers]
-        for word, found in zip(plain, self.whole.tokenizer.encode_batch_fast([" " + w for w in plain], add_special_tokens=False)):
-            numbers[word] = self.add(found.ids)
-        marks = {mark: self.whole.ids_of(mark) for mark in {w[-1] for w in marked}}
-        for word in marked:
-            core = numbers[word[:-1]]
-            numbers[word] = self.add(self.ids[self.ends[core]:self.ends[core + 1]] + array(self.ids.typecode, marks[word[-1]]))
-        return np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+        self.learn([w for w in words if w not in self.numbers])
+        return np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: list[str], end: list[int]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end``, and how many each has."""
         by_word = [self.whole.is_by_word(t) for t in texts]
+        texts = [self.LINE_START.sub(" \n", t) if ok else t for t, ok in zip(texts, by_word)]
         split = pc.split_pattern(pa.array([f"{t} " if ok else " " for t, ok in zip(texts, by_word)], pa.string()), " ")
         words = split.flatten().dictionary_encode()
         numbers = self.numbers_of(words.dictionary.to_pylist())[words.indices.to_numpy()]
