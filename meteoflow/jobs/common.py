@@ -37,13 +37,13 @@ def stored_table(spark: SparkSession, data_dir: str, name: str, database: str) -
     return own
 
 
-def documents(spark: SparkSession, data_dir: str, rebalance: bool = True) -> DataFrame:
-    """The raw documents, dealt evenly to tasks, as parsing them costs far more than moving them.
+def documents(spark: SparkSession, data_dir: str, deal_out: bool = True) -> DataFrame:
+    """The raw documents, dealt out to as many tasks as shuffles have, as parsing costs far more than moving them.
 
-    Turn ``rebalance`` off for documents that already lie in many files of like size.
+    Turn ``deal_out`` off for documents that already lie in many files of like size.
     """
     docs = table(spark, data_dir, DOCUMENTS).select("doc_id", "object_name", "received_at", "body")
-    return docs.hint("rebalance") if rebalance else docs
+    return docs.repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))) if deal_out else docs
 
 
 def every_delivery_records(spark: SparkSession, data_dir: str) -> DataFrame:
