@@ -35,7 +35,7 @@ def dropped_line_bitmaps(documents: DataFrame, min_length: int = 40, min_documen
              .selectExpr("version", "xxhash64(key) AS high", "xxhash64(1, key) AS low", "pmod(xxhash64(doc_id), 1024) AS slice",
                          "doc_id", "position"))
     ordered = lines.repartitionByRange("high", "low", "slice")
-    stream = Window.partitionBy("high", "low", "slice").orderBy(F.desc("doc_id"), "position")
+    stream = Window.partitionBy("high", "low", "slice").orderBy(F.desc("doc_id"), "version", "position")  # all columns, so that both uses share one shuffle
     firsts = (ordered.select("high", "low", F.first("doc_id").over(stream).alias("keeper"),
                              F.lag("doc_id").over(stream).eqNullSafe(F.col("doc_id")).alias("again"))
               .groupBy("high", "low").agg(F.max("keeper").alias("keeper"), F.count_if(~F.col("again")).alias("n")))
