@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meteoflow.jobs import checks, loads, raw, reports
+from meteoflow.operators import joins
 from meteoflow.operators.joins import salted_join
 from meteoflow.plans.reports import alert_digest_lines
 
@@ -35,6 +36,15 @@ def test_salted_join_equals_plain_join(spark):
     assert sum(want.values()) == 300 * 200 + 2 + 2
 
 
+def test_salted_join_bounds_its_partitions(spark, monkeypatch):
+    # Made-up rows: 40,000 pairs of one key in cells of at most 100.
+    monkeypatch.setattr(joins, "MOST_PARTITIONS", 12)
+    rows = spark.range(200).selectExpr("'hot' AS k", "id AS lv")
+    pairs = salted_join(rows, rows.withColumnRenamed("lv", "rv"), ["k"], pairs_per_cell=100)
+    assert pairs.rdd.getNumPartitions() <= 12
+    assert pairs.distinct().count() == pairs.count() == 200 * 200
+
+
 def _fixed(x, digits):
     return "n/a" if x is None or (isinstance(x, float) and math.isnan(x)) else f"{x:.{digits}f}"
 
