@@ -14,6 +14,7 @@ from meteoflow.jobs import checks, loads, raw, reports
 from meteoflow.operators import joins
 from meteoflow.operators.joins import salted_join
 from meteoflow.plans.reports import alert_digest_lines
+from meteoflow.sources.snapshots import write_snapshot_files
 
 ODD_AND_SMALL = ["small", "odd"]
 
@@ -45,6 +46,16 @@ def test_salted_join_bounds_its_partitions(spark, monkeypatch):
     assert pairs.distinct().count() == pairs.count() == 200 * 200
 
 
+def test_snapshot_files_of_a_day_share_folders(spark, tmp_path):
+    # Made-up documents: five copies on one day, two on the next.
+    want = {(f"2025-02-0{day}", f'{{"city {copy}": {{}}}}') for day, copies in ((1, 5), (2, 2)) for copy in range(copies)}
+    documents = spark.createDataFrame([(day, int(body[7]), body) for day, body in want], "snapshot_date string, copy_index int, body string")
+    files = write_snapshot_files(documents, str(tmp_path / "files")).collect()
+    assert {(str(day), f.body.strip()) for f in files for day in [f.object_name.split("weather_data_")[1][:10]]} == want
+    assert len({f.object_name for f in files}) == len(files) == 7
+    assert len(list((tmp_path / "files").glob("file=*"))) == 2
+
+
 def _fixed(x, digits):
     return "n/a" if x is None or (isinstance(x, float) and math.isnan(x)) else f"{x:.{digits}f}"
 
