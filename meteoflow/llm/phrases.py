@@ -32,6 +32,8 @@ SHARDS = 2
 MAP_BITS = 26
 #: Bytes of text hashed at a time, and held before its phrases are counted and sent on.
 CHUNK, HELD = 1 << 20, 5 << 20
+#: Distinct hashes that a task counts together before it sends them on.
+COUNTED = 1 << 20
 
 ENDS_PIECE = re.compile(rb"[.,;:!?\x0A-\x0D]")
 KIND = np.array([1 if b in b" \t" else 2 if ENDS_PIECE.match(bytes([b])) else 0 for b in range(256)], np.int8)
@@ -115,6 +117,33 @@ def added(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return hashes[starts], np.add.reduceat(counts, starts) if len(starts) else counts
 
 
+def summed(parts, most: int):
+    """Adds up (hashes, counts) pairs until they hold ``most`` distinct hashes, so that fewer are sent on."""
+    hashes, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for more, times in parts:
+        hashes, counts = added(np.concatenate((hashes, more)), np.concatenate((counts, times)))
+        if len(hashes) >= most:
+            yield hashes, counts
+            hashes, counts = hashes[:0], counts[:0]
+    if len(hashes):
+        yield hashes, counts
+
+
+def packed(hashes: np.ndarray, counts: np.ndarray) -> bytes:
+    """Ascending 32-bit hashes and their 16-bit counts in about half their bytes.
+
+    Steps between the hashes are small and most counts are 1, so the high bytes, stored together, compress well.
+    """
+    steps = np.diff(hashes.astype("<u4"), prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4)
+    return zlib.compress(steps.T.tobytes() + counts.astype("<u2").view(np.uint8).reshape(-1, 2).T.tobytes(), 1)
+
+
+def unpacked(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    columns = np.frombuffer(zlib.decompress(data), np.uint8).reshape(6, -1)
+    steps, counts = (np.ascontiguousarray(part.T).view(kind).ravel() for part, kind in ((columns[:4], "<u4"), (columns[4:], "<u2")))
+    return np.cumsum(steps, dtype=np.uint32), counts
+
+
 def mined(texts: DataFrame, lengths: tuple[int, ...], bits: np.ndarray, known: int, support: int, slice_bits: int) -> np.ndarray:
     """``bits`` with those set of all phrases of these lengths that some shard holds ``support`` times.
 
@@ -125,27 +154,29 @@ def mined(texts: DataFrame, lengths: tuple[int, ...], bits: np.ndarray, known: i
     shared = texts.sparkSession.sparkContext.broadcast(bits)
     width = 1 << MAP_BITS - slice_bits
 
-    def count(batches):
+    def counted_apart(batches):
         for held in held_texts(batches):
             found = [words.phrases(n, shared.value, known)[0] for words in (Words(text, lang) for lang, text in held) for n in lengths]
-            hashes, counts = np.unique(np.concatenate(found) >> np.uint64(32 - slice_bits), return_counts=True)
+            yield np.unique(np.concatenate(found) >> np.uint64(32 - slice_bits), return_counts=True)
+
+    def count(batches):
+        for hashes, counts in summed(counted_apart(batches), COUNTED):
             ends = np.searchsorted(hashes >> np.uint64(32), np.arange(1 << slice_bits), "right")
-            hashes, counts = hashes.astype("<u4"), np.minimum(counts, 65_535).astype("<u2")  # the low 32 bits stay
+            hashes, counts = hashes.astype("<u4"), np.minimum(counts, 65_535)  # the low 32 bits stay
             rows = [(s, a, b) for s, (a, b) in enumerate(zip([0, *ends[:-1].tolist()], ends.tolist())) if b > a]
             yield pa.RecordBatch.from_arrays([
                 pa.array([TaskContext.get().partitionId() % SHARDS] * len(rows), pa.int32()), pa.array([s for s, _, _ in rows], pa.int32()),
-                pa.array([hashes[a:b].tobytes() for _, a, b in rows], pa.binary()),
-                pa.array([counts[a:b].tobytes() for _, a, b in rows], pa.binary())], ["shard", "slice", "hashes", "counts"])
+                pa.array([packed(hashes[a:b], counts[a:b]) for _, a, b in rows], pa.binary())], ["shard", "slice", "counts"])
 
     def frequent(group: pa.Table) -> pa.Table:
-        hashes, counts = (np.frombuffer(b"".join(group.column(c).to_pylist()), t) for c, t in (("hashes", "<u4"), ("counts", "<u2")))
+        hashes, counts = map(np.concatenate, zip(*map(unpacked, group.column("counts").to_pylist())))
         hashes, counts = added(hashes, counts.astype(np.int64))
         piece = np.zeros(width, np.uint8)
         piece[hashes[counts >= support] >> np.uint32(32 - MAP_BITS + slice_bits)] = 1
         packed = zlib.compress(np.packbits(piece, bitorder="little").tobytes(), 1)
         return pa.table({"slice": group.column("slice")[:1], "bits": pa.array([packed], pa.binary())})
 
-    found = (texts.mapInArrow(count, "shard int, slice int, hashes binary, counts binary")
+    found = (texts.mapInArrow(count, "shard int, slice int, counts binary")
              .groupBy("shard", "slice").applyInArrow(frequent, "slice int, bits binary"))
     bits = bits.copy()
     for row in found.toLocalIterator():  # at most SHARDS maps of fixed size
@@ -167,9 +198,9 @@ def counted(texts: DataFrame, bits: np.ndarray) -> DataFrame:
                 words_in[lang] = words_in.get(lang, 0) + len(words.codes)
                 for n in range(1, LONGEST + 1):
                     hashes, first = words.phrases(n, shared.value, n)
-                    found.append((hashes, np.full(len(first), part, np.int32), np.full(len(first), n, np.int8),
+                    found.append((hashes, np.full(len(first), part, np.int32),
                                   words.start[first].astype(np.int32), words.end[first + n - 1].astype(np.int32)))
-            hashes, part, size, start, end = map(np.concatenate, zip(*found))
+            hashes, part, start, end = map(np.concatenate, zip(*found))
             _, first, counts = np.unique(hashes, return_index=True, return_counts=True)
             langs, phrases = [*words_in], [None] * len(words_in)
             for p, a, b in zip(part[first].tolist(), start[first].tolist(), end[first].tolist()):
@@ -177,11 +208,10 @@ def counted(texts: DataFrame, bits: np.ndarray) -> DataFrame:
                 phrases.append(b" ".join(held[p][1][a:b].lower().split()))
             yield pa.RecordBatch.from_arrays([
                 pa.array(langs, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
-                pa.array([0] * len(words_in) + size[first].tolist(), pa.int32()), pa.array([*words_in.values(), *counts.tolist()], pa.int64())],
-                ["lang", "phrase", "size", "n"])
+                pa.array([*words_in.values(), *counts.tolist()], pa.int64())], ["lang", "phrase", "n"]).sort_by("phrase")  # like phrases compress well
 
-    return (texts.mapInArrow(count, "lang string, phrase string, size int, n long")
-            .groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")))
+    return (texts.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+            .select("lang", "phrase", F.expr("IF(phrase IS NULL, 0, size(split(phrase, ' ')))").alias("size"), "n"))
 
 
 def collocations(documents: DataFrame, min_count: int = 30, top: int = 2000) -> DataFrame:

@@ -44,6 +44,17 @@ def test_phrases(small_table, monkeypatch):
     assert phrases.collocations(documents.limit(0)).count() == 0
 
 
+def test_phrase_counts_are_sent_packed():
+    hashes = np.unique(np.random.default_rng(1).integers(0, 1 << 32, 8000, dtype=np.uint32))
+    counts = np.where(np.arange(len(hashes)) % 20, 1, np.arange(len(hashes)) * 9 % 65_536)
+    packed = phrases.packed(hashes, counts)
+    assert len(packed) < 4 * len(hashes)  # six bytes each as they are
+    for found, expected in zip(phrases.unpacked(packed), (hashes, counts)):
+        assert np.array_equal(found, expected)
+    parts = [(np.array([1, 5], np.uint64), np.array([2, 1])), (np.array([5, 9], np.uint64), np.array([4, 1])), (np.array([1], np.uint64), np.array([1]))]
+    assert [dict(zip(h.tolist(), n.tolist())) for h, n in phrases.summed(parts, 3)] == [{1: 2, 5: 5, 9: 1}, {1: 1}]
+
+
 def test_spelling_variants(small_table, monkeypatch):
     monkeypatch.setattr(spelling, "BRANCH", 40)  # so that the trie is divided further
     rng, letters = random.Random(2), "etaoxé"
