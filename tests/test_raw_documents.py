@@ -6,6 +6,7 @@ import json
 import pytest
 
 from meteoflow.jobs import loads, raw
+from meteoflow.operators.flatten import city_records, parse_documents
 from tests import brute as B
 from tests.helpers import key, norm
 
@@ -231,3 +232,13 @@ def test_backfill_equals_day_by_day_loads(spark, sf_small):
     back = loads.backfill_snapshot_range(spark, sf_small)
     assert sorted(map(tuple, back.select(cols).collect()), key=key) == \
         sorted(map(tuple, target.select(cols).collect()), key=key)
+
+
+def test_city_records_are_told_apart_without_reading_them_whole(spark):
+    body = '{"a": {"current": {}}, "b": {}, "c": [1], "d": null, "e": "x", "f": 1, "g": {"current": null}}'
+    parsed = parse_documents(spark.createDataFrame([(1, body)], "doc_id long, body string"))
+    for nonempty, expected in ((False, ["a", "b", "g"]), (True, ["a", "g"])):
+        records = city_records(parsed, ["doc_id"], require_nonempty=nonempty)
+        assert [r.location_id for r in records.orderBy("position").collect()] == expected
+        # a record's schema is only known after a walk through all of its forecast
+        assert "schema_of_variant" not in records._jdf.queryExecution().toString().lower()
