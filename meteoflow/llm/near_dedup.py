@@ -19,6 +19,7 @@ from meteoflow.llm.workers import kept
 
 #: Words in a run, sketches of a text, and runs in a sketch.  Of texts with 19 words in 100 changed,
 #: just within the default similarity, nine pairs in ten then share a sketch; of closer ones more.
+#: A set of sketches is kept in the bits of a long, so there can be 64 at most.
 RUN, SKETCHES, MINIMA = 5, 64, 2
 #: Texts of a block; two blocks of a bucket are compared by one task.
 BLOCK = 512
@@ -112,17 +113,21 @@ def sketched(documents: DataFrame) -> DataFrame:
             .mapInArrow(run, "doc_id long, digest binary, sketches array<long>"))
 
 
-def word_arrays(documents: DataFrame) -> DataFrame:
-    """``doc_id, words``: four bytes for each word."""
+def word_arrays(documents: DataFrame, members: DataFrame) -> DataFrame:
+    """``doc_id, words, hubs, is_hub`` for the members and their hubs: four bytes for each word, and the text's hubs."""
     def run(batches):
         for batch in batches:
             words = [(_codes(text.as_py()) >> np.uint64(32)).astype("<u4").tobytes() for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.binary())], ["doc_id", "words"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.binary()), *batch.columns[2:]], ["doc_id", "words", "hubs", "is_hub"])
 
-    return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(run, "doc_id long, words binary")
+    wanted = (members.select("doc_id", "hub").union(members.select("hub", F.lit(None)))
+              .groupBy("doc_id").agg(F.collect_set("hub").alias("hubs"), F.expr("bool_or(hub IS NULL)").alias("is_hub")))
+    return (documents.join(wanted, "doc_id").dropDuplicates(["doc_id"])
+            .select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "hubs", "is_hub")
+            .mapInArrow(run, "doc_id long, words binary, hubs array<long>, is_hub boolean"))
 
 
-def aligned(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
+def aligned(words: DataFrame, similarity: float) -> DataFrame:
     """``doc_id, hub`` pairs with ``alike``, from the alignment of their words."""
     def run(batches):
         for batch in batches:
@@ -130,17 +135,19 @@ def aligned(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array([alike(x, y, similarity) for x, y in zip(a, b)], pa.bool_())],
                                              ["doc_id", "hub", "alike"])
 
-    hubs = words.select(F.col("doc_id").alias("hub"), F.col("words").alias("hub_words"))
-    return (pairs.join(words, "doc_id").join(hubs, "hub").select("doc_id", "hub", "words", "hub_words")
+    hubs = words.where("is_hub").select(F.col("doc_id").alias("hub"), F.col("words").alias("hub_words"))
+    return (words.select("doc_id", F.explode("hubs").alias("hub"), "words").join(hubs, "hub").select("doc_id", "hub", "words", "hub_words")
             .mapInArrow(run, "doc_id long, hub long, alike boolean"))
 
 
-def missing_links(words: list[np.ndarray], parts: np.ndarray, sides: np.ndarray, earlier: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+def missing_links(words: list[np.ndarray], parts: np.ndarray, sides: np.ndarray, sketches: np.ndarray, met: np.ndarray,
+                  similarity: float) -> list[tuple[int, int]]:
     """Pairs of places whose texts are alike, as many as it takes to join all parts that such pairs join.
 
-    Texts are compared if their ``sides`` differ or are both 2, unless they share one of the
-    ``earlier`` sketches.  How often the words occur, counted in 256 bins, bounds the edits from
-    below, so only texts within the limit by these counts are aligned, the closest first.
+    Texts are compared if their ``sides`` differ or are both 2, and the first sketch that they
+    share is one of those in the bits of ``met``.  How often the words occur, counted in 256 bins,
+    bounds the edits from below, so only texts within the limit by these counts are aligned, the
+    closest first.
     """
     links, parts, lengths = [], parts.copy(), np.array([len(x) for x in words])
     bags = np.stack([np.bincount(x & 255, minlength=256) for x in words]).astype(np.int32)
@@ -149,7 +156,9 @@ def missing_links(words: list[np.ndarray], parts: np.ndarray, sides: np.ndarray,
         limits = ((1 - similarity) * np.maximum(lengths[rest], lengths[i]) + 1e-9).astype(int)
         wanted = (parts[rest] != parts[i]) & ((sides[rest] != sides[i]) | (sides[i] == 2)) & (abs(lengths[rest] - lengths[i]) <= limits)
         at = np.flatnonzero(wanted)
-        at = at[~(earlier[rest][at] == earlier[i]).any(axis=1)]
+        same = sketches[rest][at] == sketches[i]
+        first = same.argmax(axis=1)
+        at = at[same[np.arange(len(at)), first] & (met[i] >> first & 1 == 1)]
         more = bags[rest][at] - bags[i]
         edits = np.maximum(np.maximum(more, 0).sum(axis=1), np.maximum(-more, 0).sum(axis=1))
         close = edits <= limits[at]
@@ -160,37 +169,38 @@ def missing_links(words: list[np.ndarray], parts: np.ndarray, sides: np.ndarray,
     return links
 
 
-def links_within_buckets(members: DataFrame, tied: DataFrame, texts: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
-    """``a, b``: links between texts of a bucket that ``tied`` leaves in different groups.
+def comparison_cells(members: DataFrame, tied: DataFrame) -> DataFrame:
+    """``cell, side, doc_id, part, met``: the texts that meet in one task, for hubs whose texts ``tied`` leaves in different groups.
 
-    The texts of the bucket's largest group and the others are dealt into blocks.  Each block of
+    The texts of the hub's largest group and the others are dealt into blocks.  Each block of
     others meets every block, so a large group with few others takes few rows, and no task
-    gets a whole bucket.
+    gets all texts of a hub.
     """
     parts = members.join(tied.select(F.col("a").alias("doc_id"), F.col("b").alias("least")), "doc_id", "left").select(
-        "bucket", "doc_id", "last", F.coalesce("least", "doc_id").alias("part"))
-    buckets = (parts.groupBy("bucket", "part").agg(F.count("*").alias("n"))
-               .groupBy("bucket").agg(F.max(F.struct("n", "part")).alias("most"), F.sum("n").alias("n")).where("n > most.n")
-               .selectExpr("bucket", "most.part AS largest", f"int(ceil(most.n / {BLOCK})) AS blocks", f"int(ceil((n - most.n) / {BLOCK})) AS others"))
-    cells = (parts.join(buckets, "bucket")
-             .withColumn("block", F.expr("int(pmod(xxhash64(doc_id), IF(part = largest, blocks, others)))"))
-             .withColumn("cell", F.explode(F.expr("""
+        "hub", "doc_id", "met", F.coalesce("least", "doc_id").alias("part"))
+    hubs = (parts.groupBy("hub", "part").agg(F.count("*").alias("n"))
+            .groupBy("hub").agg(F.max(F.struct("n", "part")).alias("most"), F.sum("n").alias("n")).where("n > most.n")
+            .selectExpr("hub", "most.part AS largest", f"int(ceil(most.n / {BLOCK})) AS blocks", f"int(ceil((n - most.n) / {BLOCK})) AS others"))
+    return (parts.join(hubs, "hub")
+            .withColumn("block", F.expr("int(pmod(xxhash64(doc_id), IF(part = largest, blocks, others)))"))
+            .withColumn("cell", F.explode(F.expr("""
                  CASE WHEN part = largest THEN transform(sequence(0, others - 1), x -> struct(x AS row, -1 - block AS column, 0 AS side))
                  ELSE concat(transform(sequence(0, blocks - 1), x -> struct(block AS row, -1 - x AS column, IF(x = 0, 2, 1) AS side)),
                              transform(filter(sequence(0, others - 1), x -> x != block),
                                        x -> struct(least(x, block) AS row, greatest(x, block) AS column, IF(x < block, 0, 1) AS side))) END""")))
-             .select(F.struct("bucket", "cell.row", "cell.column").alias("cell"), "cell.side", "doc_id", "part", "last"))
+            .select(F.struct("hub", "cell.row", "cell.column").alias("cell"), "cell.side", "doc_id", "part", "met"))
 
+
+def links_beside_hubs(members: DataFrame, tied: DataFrame, texts: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
+    """``a, b``: links between texts that share a sketch with each other and a hub, where ``tied`` leaves them in different groups."""
     def run(cell: pa.Table) -> pa.Table:
-        ids, parts, sides = (cell.column(x).to_numpy() for x in ("doc_id", "part", "side"))
-        earlier = np.array(cell.column("earlier").to_pylist(), np.int64).reshape(len(ids), -1)
-        found = missing_links([np.frombuffer(x.as_py(), "<u4") for x in cell.column("words")], parts, sides, earlier, similarity)
+        ids, parts, sides, met = (cell.column(x).to_numpy() for x in ("doc_id", "part", "side", "met"))
+        sketches = cell.column("sketches").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        found = missing_links([np.frombuffer(x.as_py(), "<u4") for x in cell.column("words")], parts, sides, sketches, met, similarity)
         return pa.table({"a": pa.array([ids[i] for i, _ in found], pa.int64()), "b": pa.array([ids[j] for _, j in found], pa.int64())})
 
-    known = texts.select("doc_id", "sketches").dropDuplicates(["doc_id"]).join(words, "doc_id")
-    return (cells.join(known, "doc_id")
-            .select("cell", "side", "doc_id", "part", F.expr("slice(sketches, 1, last)").alias("earlier"), "words")
-            .groupBy("cell").applyInArrow(run, "a long, b long"))
+    known = texts.select("doc_id", "sketches").dropDuplicates(["doc_id"]).join(words.select("doc_id", "words"), "doc_id")
+    return comparison_cells(members, tied).join(known, "doc_id").groupBy("cell").applyInArrow(run, "a long, b long")
 
 
 def near_duplicate_groups(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -202,8 +212,10 @@ def near_duplicate_groups(documents: DataFrame, similarity: float = 0.8) -> Data
 
     Equal texts are first reduced to one.  In each bucket of texts that share a sketch, all
     are aligned with the one of the smallest id, the hub, which links most of a group with one
-    pair for each member.  Where a bucket's texts are then still in several groups, its
-    texts of different groups are compared with each other too, so every pair is settled.
+    pair for each member.  Where texts with one hub are then still in several groups, those of
+    different groups that share a bucket are compared with each other too, so every pair is
+    settled.  Texts with a common passage meet in many buckets, most of which have the same few
+    hubs, so a text is sent once for each hub and not for each bucket.
     """
     spark = documents.sparkSession
     folder = new_folder(spark, "near-duplicates")
@@ -212,16 +224,15 @@ def near_duplicate_groups(documents: DataFrame, similarity: float = 0.8) -> Data
     rows = firsts.select("one.doc_id", F.posexplode("one.sketches").alias("last", "value")).select(
         "doc_id", "last", F.xxhash64("last", "value").alias("bucket")).repartition("bucket")
     hubs = rows.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("other")).where("other > hub")
-    members = written(rows.join(hubs.drop("other"), "bucket").where("doc_id != hub"), f"{folder}/members")
+    members = written(rows.join(hubs.drop("other"), "bucket").where("doc_id != hub")
+                      .groupBy("doc_id", "hub").agg(F.expr("bit_or(shiftleft(1L, last))").alias("met")), f"{folder}/members")
     groups = firsts.select("digest", F.col("one.doc_id").alias("first"))
     if members.isEmpty():
         groups = groups.withColumnRenamed("first", "group_id")
     else:
-        pairs = members.select("doc_id", "hub").distinct()
-        wanted = pairs.select(F.explode(F.array("doc_id", "hub")).alias("doc_id")).distinct()
-        words = written(word_arrays(documents.join(wanted, "doc_id").dropDuplicates(["doc_id"])), f"{folder}/words")
-        tied = components(aligned(pairs, words, similarity).where("alike").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
-        tied = components(tied.union(links_within_buckets(members, tied, all_texts, words, similarity)))
+        words = written(word_arrays(documents.select("doc_id", "text"), members), f"{folder}/words")
+        tied = components(aligned(words, similarity).where("alike").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
+        tied = components(tied.union(links_beside_hubs(members, tied, all_texts, words, similarity)))
         tied = tied.select(F.col("a").alias("first"), F.col("b").alias("least"))
         groups = groups.join(tied, "first", "left").select("digest", F.coalesce("least", "first").alias("group_id"))
     # dealt anew, so that the join can split the partition of a text with many copies

@@ -154,6 +154,17 @@ def test_near_duplicates_with_a_common_passage(small_table, monkeypatch):
     assert dict(map(tuple, found.collect())) == dict(enumerate(group))
 
 
+def test_near_duplicates_meet_once_for_each_hub(small_table, monkeypatch):
+    """Texts with a common passage share many buckets, but a text is sent once for all buckets with the same smallest id."""
+    seen, cells = [], near_dedup.comparison_cells
+    monkeypatch.setattr(near_dedup, "comparison_cells", lambda *given: seen.append(cells(*given)) or seen[0])
+    rng = random.Random(3)
+    passage = prose(rng, 150)
+    near_dedup.near_duplicate_groups(small_table([(i, f"{prose(rng, 60)} {passage}") for i in range(20)], "doc_id long, text string"))
+    sent = seen[0].select("doc_id", "cell.hub").collect()
+    assert len({doc for doc, _ in sent}) > 10 and len(sent) == len(set(sent))
+
+
 def test_near_duplicates_unlike_the_smallest_ids(small_table):
     """A text that is like one member of a group joins it, though it is unlike all members of smaller ids."""
     base = [f"word{i}" for i in range(200)]
