@@ -115,6 +115,20 @@ def test_stream_gives_one_result_in_every_order(spark, database, tmp_path):
         assert content(ingest.current_table(spark, table), *columns) == want
 
 
+def test_deliveries_of_one_file_are_parsed_by_many_tasks(spark, database, tmp_path, monkeypatch):
+    docs, table, parse, rows = [delivery(i, f"2025-06-20_{i}", json.dumps({f"city {i}": city(30.0)})) for i in range(64)], f"{database}.t", ingest.parse_documents, []
+
+    def counted(arrived):
+        rows.extend(arrived.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect())
+        return parse(arrived)
+
+    monkeypatch.setattr(ingest, "parse_documents", counted)
+    W.store_days(ingest.with_state(spark.createDataFrame([], SPECS["forecast"].schema_ddl())), table)
+    ingest.merge_epoch(spark, spark.createDataFrame(docs, DOCS).coalesce(1), 0, table, str(tmp_path), "b", NOW)
+    assert sum(rows) == 64 and max(rows) < 32
+    assert ingest.current_table(spark, table).count() == 128
+
+
 def test_files_dropped_into_a_folder_reach_the_table_once(spark, database, tmp_path):
     initial, folder, table = spark.createDataFrame([], SPECS["forecast"].schema_ddl()), tmp_path / "raw", f"{database}.live"
     folder.mkdir()
