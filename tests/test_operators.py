@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from meteoflow.jobs import checks, loads, raw, reports
 from meteoflow.operators import joins
 from meteoflow.operators.joins import salted_join
+from meteoflow.operators.spec import ColumnSpec, TableSpec, apply_column_spec
 from meteoflow.plans.reports import alert_digest_lines
 from meteoflow.sources.snapshots import write_snapshot_files
 
@@ -189,3 +190,16 @@ def test_l0_gate_not_null_counts_match_brute_force(spark, sf_small, odd_dir):
                 continue
             column = pq.read_table(os.path.join(data_dir, f"{r['table_name']}.parquet"), columns=[r["column_name"]])
             assert r["failures"] == column.column(0).null_count, (r["table_name"], r["column_name"])
+
+
+def test_spec_reads_values_of_one_object_together(spark):
+    """Keys that differ only in case, a missing value, a JSON null and objects of another kind, with made-up records."""
+    records = spark.createDataFrame([("a", '{"o": {"x": 1, "Y": "2", "y": 3}, "z": {"k": null, "m": [1]}}'), ("b", '{"o": [1], "z": 5}'), ("c", "{}")],
+                                    "location_id string, text string").selectExpr("location_id", "parse_json(text) AS record")
+    paths = {"x": "o.x", "again": "o.x", "upper": "o.Y", "lower": "o.y", "missing": "o.w", "k": "z.k", "m": "z.m"}
+    spec = TableSpec("t", tuple(ColumnSpec(name, path, "STRING") for name, path in paths.items()))
+    found = apply_column_spec(records, spec, keep=["location_id"])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("try_variant_get(record") == 4  # o and z as a whole, and the two keys alike but for their case
+    nothing = ("None",) * 7
+    assert sorted(tuple(r) for r in found.collect()) == [("a", "1", "1", "2", "3", "None", "None", "[1]"), ("b", *nothing), ("c", *nothing)]
